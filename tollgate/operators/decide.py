@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from tollgate.operators.expiry import is_expired
 from tollgate.operators.route import attach_policy
-from tollgate.operators.throttle import DEFAULT_CHUNK_MS, throttle
+from tollgate.functions.columns import floor_div
+from tollgate.operators.route import join_small
+from tollgate.operators.throttle import DEFAULT_CHUNK_MS, PRIOR_CHUNK, throttle
 from tollgate.schemas import DEFAULT_GRACE_MS
 
 GRANTED = "granted"
 EXPIRED = "expired"
 UNROUTED = "unrouted"
+# Outcome of the prior grants carried over from an earlier run; such rows are
+# only kept when ``keep_sequence`` asks for them.
+PRIOR = "prior"
 
 LIMITER_KEY = ["request_key", "client_id"]
 
@@ -31,7 +36,8 @@ def outcome_of(burst: Column, expires_at: Column, received: Column, grace_ms: in
 
 def decide(requests: DataFrame, policies: DataFrame, order: list[str],
            grace_ms: int = DEFAULT_GRACE_MS, chunk_ms: int = DEFAULT_CHUNK_MS,
-           dedupe_on: list[str] | None = None, keep_sequence: bool = False) -> DataFrame:
+           dedupe_on: list[str] | None = None, prior: DataFrame | None = None,
+           keep_sequence: bool = False) -> DataFrame:
     """One row per request with ``outcome``, ``granted_ms`` and ``wait_ms``.
 
     Expiry is tested once, on receipt and before any quota is used, so an
@@ -40,13 +46,39 @@ def decide(requests: DataFrame, policies: DataFrame, order: list[str],
     source clusters of a client share its quota and keys do not.  When the
     input may hold exact copies of a request, ``dedupe_on`` names its
     identity; copies are then removed where the rows are shuffled anyway.
-    The result keeps the policy columns ``burst`` and ``period_ms``.
+
+    ``prior`` continues the limiters of an earlier run: one row per
+    (request_key, client_id) with ``grant_times``, that run's last grants
+    (ascending, at most ``burst``).  They enter each queue ahead of the new
+    requests as already granted.  With ``keep_sequence`` the result keeps
+    ``_seq`` and ``_pair_total`` and also the prior grants, as rows with
+    outcome ``prior``.  The result keeps the policy columns ``burst`` and
+    ``period_ms``.
     """
     routed = attach_policy(requests, policies).withColumn(
         "outcome", outcome_of(F.col("burst"), F.col("expires_at_ms"), F.col("received_ms"), grace_ms))
     admitted = routed.where(F.col("outcome") == GRANTED)
+    identity = list(dedupe_on) if dedupe_on else None
+    chunk = None
+    if prior is not None:
+        with_policy = join_small(prior.select(*LIMITER_KEY, "grant_times"),
+                                 policies.select("request_key", "burst", "period_ms"), "request_key")
+        carried = with_policy.select(
+            *LIMITER_KEY, "burst", "period_ms",
+            F.posexplode("grant_times").alias("_prior_pos", "received_ms"))
+        carried = carried.withColumn("outcome", F.lit(PRIOR))
+        admitted = admitted.withColumn("_prior_pos", F.lit(None).cast("int")).unionByName(
+            carried, allowMissingColumns=True)
+        chunk = F.when(F.col("_prior_pos").isNotNull(), F.lit(PRIOR_CHUNK)).otherwise(
+            floor_div(F.col("received_ms"), chunk_ms))
+        identity = (identity or []) + ["_prior_pos"]
     granted = throttle(admitted, LIMITER_KEY, "received_ms", order, "burst", "period_ms",
-                       chunk_ms=chunk_ms, dedupe_on=dedupe_on, keep_sequence=keep_sequence)
+                       chunk_ms=chunk_ms, chunk=chunk, dedupe_on=identity,
+                       keep_sequence=keep_sequence)
+    if prior is not None:
+        if not keep_sequence:
+            granted = granted.where(F.col("outcome") == GRANTED)
+        granted = granted.drop("_prior_pos")
     rest = routed.where(F.col("outcome") != GRANTED)
     if dedupe_on:
         rest = rest.dropDuplicates(list(dedupe_on))

@@ -59,7 +59,8 @@ def fresh_topic_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def routed_topic_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed requests whose key has a valid policy, with burst and period."""
-    return route_requests(topic_requests(spark, tables_dir), policies_of(spark, tables_dir))
+    routed = route_requests(topic_requests(spark, tables_dir), policies_of(spark, tables_dir))
+    return routed.select(*schemas.TOPIC_REQUEST_COLUMNS, "burst", "period_ms")
 
 
 def decided_topic(spark: SparkSession, tables_dir: str, keep_key: bool = False) -> DataFrame:
