@@ -51,6 +51,26 @@ def _as_column(value) -> Column:
     return F.lit(value)
 
 
+def cluster_by_chunk(requests: DataFrame, keys: list[str], arrival: str,
+                     chunk_ms: int = DEFAULT_CHUNK_MS, chunk: Column | None = None,
+                     dedupe_on: list[str] | None = None,
+                     num_partitions: int | None = None) -> DataFrame:
+    """Shuffle requests on (keys, time chunk) and drop exact copies there.
+
+    This is the one shuffle of the throttle.  Rows that will not be
+    throttled can go through it too, to be de-duplicated in the same pass;
+    filtering the result keeps its partitioning.
+    """
+    spark = requests.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part = list(keys) + ["_chunk"]
+    chunk_col = chunk if chunk is not None else floor_div(F.col(arrival), chunk_ms)
+    base = requests.withColumn("_chunk", chunk_col).repartition(n, *part)
+    if dedupe_on:
+        base = base.dropDuplicates(part + list(dedupe_on))
+    return base
+
+
 def throttle(requests: DataFrame, keys: list[str], arrival: str, order: list[str],
              burst, period, chunk_ms: int = DEFAULT_CHUNK_MS, chunk: Column | None = None,
              dedupe_on: list[str] | None = None, num_partitions: int | None = None,
@@ -68,19 +88,17 @@ def throttle(requests: DataFrame, keys: list[str], arrival: str, order: list[str
     With ``keep_sequence`` the result keeps ``_seq`` (position in the key's
     queue) and ``_pair_total`` (requests of the key).
     """
-    spark = requests.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    base = cluster_by_chunk(requests, keys, arrival, chunk_ms, chunk, dedupe_on, num_partitions)
+    return throttle_clustered(base, keys, arrival, order, burst, period, keep_sequence)
+
+
+def throttle_clustered(base: DataFrame, keys: list[str], arrival: str, order: list[str],
+                       burst, period, keep_sequence: bool = False) -> DataFrame:
+    """The throttle on the output of :func:`cluster_by_chunk` (or a filter of it)."""
     keys = list(keys)
     part = keys + ["_chunk"]
-    chunk_col = chunk if chunk is not None else floor_div(F.col(arrival), chunk_ms)
-
-    base = (requests
-            .withColumn("_burst", _as_column(burst).cast("long"))
-            .withColumn("_period", _as_column(period).cast("long"))
-            .withColumn("_chunk", chunk_col)
-            .repartition(n, *part))
-    if dedupe_on:
-        base = base.dropDuplicates(part + list(dedupe_on))
+    base = (base.withColumn("_burst", _as_column(burst).cast("long"))
+                .withColumn("_period", _as_column(period).cast("long")))
 
     # Requests per chunk, and how many of the key's requests come before it.
     per_chunk = base.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
