@@ -165,7 +165,8 @@ def start_limiter(spark: SparkSession, out_dir: str, policies: DataFrame, checkp
     routed = routed.where(F.col("outcome").isin(GRANTED, EXPIRED)).select(
         "topic", "partition", "offset", "key", F.col("request_id").cast("string").alias("request_id"),
         "request_key", "client_id",
-        "source_cluster", "received_ms", "expires_at_ms", "burst", "period_ms", "outcome")
+        "source_cluster", "received_ms", F.col("expires_at_ms").cast("string").alias("expires_at_ms"),
+        "burst", "period_ms", "outcome")
     timeout = "ProcessingTimeTimeout" if clock == PROCESSING_CLOCK else "EventTimeTimeout"
     if clock != PROCESSING_CLOCK:
         routed = (routed.withColumn("_arrival", F.timestamp_millis("received_ms"))
@@ -176,7 +177,8 @@ def start_limiter(spark: SparkSession, out_dir: str, policies: DataFrame, checkp
     def sink(batch: DataFrame, batch_id: int) -> None:
         # A processing-time timeout makes Spark run a batch on every trigger;
         # most of them release nothing and write nothing.
-        batch = batch.withColumn("request_id", F.col("request_id").cast("long")).persist()
+        batch = (batch.withColumn("request_id", F.col("request_id").cast("long"))
+                 .withColumn("expires_at_ms", F.col("expires_at_ms").cast("long")).persist())
         if batch.isEmpty():
             batch.unpersist()
             return
