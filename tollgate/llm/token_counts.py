@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgate.llm.columns import map_column
 from tollgate.llm.word_bpe import Remembered, WordBpe, read_bpe, share_file
 
 TOKENIZER = "word_bpe_49k.json"
@@ -30,16 +30,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text",
     """
     spec = share_file(docs.sparkSession, tokenizer_file)
 
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def start() -> Callable[[str | None], int]:
         bpe = read_bpe(spec.value)
         known = Remembered(lambda piece: piece_tokens(bpe, piece))
-        for batch in batches:
-            yield pd.Series([sum(1 if special is not None else sum(map(known.__getitem__, pieces))
-                                 for special, pieces in bpe.parts(text or ""))
-                             for text in batch], dtype="int64")
+        return lambda text: sum(
+            1 if special is not None else sum(map(known.__getitem__, pieces))
+            for special, pieces in bpe.parts(text or ""))
 
-    return docs.withColumn(into, count(F.col(text)))
+    return docs.withColumn(into, map_column(start, "long")(F.col(text)))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

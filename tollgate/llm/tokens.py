@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgate.llm.columns import map_column
 from tollgate.llm.word_bpe import Remembered, WordBpe, read_bpe, share_file
 
 TOKENIZER = "word_bpe_49k.json"
@@ -35,20 +35,15 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text",
     """
     spec = share_file(docs.sparkSession, tokenizer_file)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def start() -> Callable[[str | None], bytes]:
         bpe = read_bpe(spec.value)
         known = Remembered(lambda piece: piece_ids(bpe, piece))
+        return lambda text: b"".join(
+            array("I", [special]).tobytes() if special is not None
+            else b"".join(map(known.__getitem__, pieces))
+            for special, pieces in bpe.parts(text or ""))
 
-        def ids(text: str | None) -> bytes:
-            return b"".join(array("I", [special]).tobytes() if special is not None
-                            else b"".join(map(known.__getitem__, pieces))
-                            for special, pieces in bpe.parts(text or ""))
-
-        for batch in batches:
-            yield batch.map(ids)
-
-    return docs.withColumn(into, encode(F.col(text)))
+    return docs.withColumn(into, map_column(start, "binary")(F.col(text)))
 
 
 def decode_documents(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids",
@@ -61,14 +56,11 @@ def decode_documents(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids
     """
     spec = share_file(docs.sparkSession, tokenizer_file)
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        strings = read_bpe(spec.value).strings
-        for batch in batches:
-            yield batch.map(lambda packed: " ".join(
-                map(strings.__getitem__, array("I", packed or b""))))
+    def start() -> Callable[[bytes | None], str]:
+        string = read_bpe(spec.value).strings.__getitem__
+        return lambda packed: " ".join(map(string, array("I", packed or b"")))
 
-    return docs.withColumn(into, decode(F.col(ids)))
+    return docs.withColumn(into, map_column(start, "string")(F.col(ids)))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

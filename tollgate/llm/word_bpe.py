@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 # Pieces remembered per Python worker, in each of two generations.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 150_000
 # Bits for the second id in the key of a pair of ids.
 PAIR_BITS = 20
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
