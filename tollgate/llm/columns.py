@@ -8,26 +8,21 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import _parse_datatype_string
+from pyspark.sql.types import DataType
 
 # Values turned into Python objects at a time, so that a batch of long texts is not held twice.
 ROWS_AT_ONCE = 128
 
 
-def values(batch: pa.Array) -> Iterator:
-    """The values of a batch as Python objects."""
-    for i in range(0, len(batch), ROWS_AT_ONCE):
-        yield from batch.slice(i, ROWS_AT_ONCE).to_pylist()
-
-
-def map_column(start: Callable[[], Callable], returns: str) -> Callable[[str | Column], Column]:
+def map_column(start: Callable[[], Callable], returns: DataType) -> Callable[[str | Column], Column]:
     """A function of one column.  ``start`` is called once per task and gives the row function."""
-    kind = to_arrow_type(_parse_datatype_string(returns))
+    kind = to_arrow_type(returns)
 
     @F.arrow_udf(returns)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         convert = start()
         for batch in batches:
-            yield pa.array(map(convert, values(batch)), kind)
+            for i in range(0, len(batch), ROWS_AT_ONCE):
+                yield pa.array([*map(convert, batch.slice(i, ROWS_AT_ONCE).to_pylist())], kind)
 
     return run

@@ -10,6 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tollgate.llm.columns import map_column
 from tollgate.llm.components import component_roots
@@ -160,7 +161,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     the group of its fingerprint, and has a null group if no row of that fingerprint has an id.
     """
     work_root(docs.sparkSession)
-    fingerprint = map_column(lambda: lambda value: simhash(value, shingle_words), "long")
+    fingerprint = map_column(lambda: lambda value: simhash(value, shingle_words), LongType())
     hashed = docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                          fingerprint(text).alias("fingerprint")).checkpoint()
     prints = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tollgate.llm.columns import map_column
 from tollgate.llm.word_bpe import Remembered, WordBpe, read_bpe, share_file
@@ -37,7 +38,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text",
             1 if special is not None else sum(map(known.__getitem__, pieces))
             for special, pieces in bpe.parts(text or ""))
 
-    return docs.withColumn(into, map_column(start, "long")(F.col(text)))
+    return docs.withColumn(into, map_column(start, LongType())(F.col(text)))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

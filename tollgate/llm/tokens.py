@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from tollgate.llm.columns import map_column
 from tollgate.llm.word_bpe import Remembered, WordBpe, read_bpe, share_file
@@ -43,7 +44,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text",
             else b"".join(map(known.__getitem__, pieces))
             for special, pieces in bpe.parts(text or ""))
 
-    return docs.withColumn(into, map_column(start, "binary")(F.col(text)))
+    return docs.withColumn(into, map_column(start, BinaryType())(F.col(text)))
 
 
 def decode_documents(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids",
@@ -60,7 +61,7 @@ def decode_documents(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids
         string = read_bpe(spec.value).strings.__getitem__
         return lambda packed: " ".join(map(string, array("I", packed or b"")))
 
-    return docs.withColumn(into, map_column(start, "string")(F.col(ids)))
+    return docs.withColumn(into, map_column(start, StringType())(F.col(ids)))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
