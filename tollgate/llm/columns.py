@@ -14,9 +14,9 @@ from pyspark.sql.types import DataType
 ROWS_AT_ONCE = 128
 
 
-def map_column(start: Callable[[], Callable], returns: DataType) -> Callable[[str | Column], Column]:
+def map_column(start: Callable[[], Callable], returns: str) -> Callable[[str | Column], Column]:
     """A function of one column.  ``start`` is called once per task and gives the row function."""
-    kind = to_arrow_type(returns)
+    kind = to_arrow_type(DataType.fromDDL(returns))
 
     @F.arrow_udf(returns)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

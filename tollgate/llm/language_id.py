@@ -9,7 +9,6 @@ from dataclasses import dataclass
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tollgate.llm.columns import map_column
 
@@ -104,9 +103,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         classify = classifier(shared.value)
         return lambda value: dict(zip(("lang_pred", "score", "rejected"), classify(value)))
 
-    kinds = StructType.fromDDL("lang_pred string, score double, rejected boolean")
-    kept = [c for c in docs.columns if c not in kinds.names]
-    return docs.select(*kept, map_column(start, kinds)(F.col(text)).alias("found")).select(*kept, "found.*")
+    names = ("lang_pred", "score", "rejected")
+    kept = [c for c in docs.columns if c not in names]
+    predict = map_column(start, "struct<lang_pred: string, score: double, rejected: boolean>")
+    return docs.select(*kept, predict(text).alias("found")).select(*kept, "found.*")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
