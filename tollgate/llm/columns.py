@@ -14,8 +14,8 @@ from pyspark.sql.types import DataType
 ROWS_AT_ONCE = 128
 
 
-def map_column(start: Callable[[], Callable], returns: str) -> Callable[[str | Column], Column]:
-    """A function of one column.  ``start`` is called once per task and gives the row function."""
+def map_slices(start: Callable[[], Callable[[list], list]], returns: str) -> Callable[[str | Column], Column]:
+    """A function of one column.  ``start`` is called once per task and converts lists of values."""
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     @F.arrow_udf(returns)
@@ -23,6 +23,16 @@ def map_column(start: Callable[[], Callable], returns: str) -> Callable[[str | C
         convert = start()
         for batch in batches:
             for i in range(0, len(batch), ROWS_AT_ONCE):
-                yield pa.array([*map(convert, batch.slice(i, ROWS_AT_ONCE).to_pylist())], kind)
+                yield pa.array(convert(batch.slice(i, ROWS_AT_ONCE).to_pylist()), kind)
 
     return run
+
+
+def map_column(start: Callable[[], Callable], returns: str) -> Callable[[str | Column], Column]:
+    """The same, where ``start`` gives a function of one value."""
+
+    def start_slices() -> Callable[[list], list]:
+        convert = start()
+        return lambda values: [*map(convert, values)]
+
+    return map_slices(start_slices, returns)
