@@ -8,11 +8,12 @@ import string
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.llm.character_net import CharacterNet, train, windows
 from tollgate.llm.columns import map_column
+from tollgate.llm.spans import joined
 
 ASSIGNED = re.compile(
     r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -145,11 +146,6 @@ def remove_secrets(docs: DataFrame) -> DataFrame:
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
-def joined(spans: Column) -> Column:
-    """Spans written as kind:start:end, with commas between them."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: credentials found by each pattern, and all with their places."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
