@@ -38,20 +38,27 @@ def build_session(app_name: str = "tollgate", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    On a cluster this is ``spark.checkpoint.dir``, which must name storage
-    every executor can reach.  Only when the session has none (a local run)
-    is a fresh local folder made and registered as the checkpoint folder.
+    This is ``spark.checkpoint.dir``.  On a cluster it must be set and name
+    storage that every executor can reach; without it this raises an error.
+    Only a local session, which has one machine, gets a new local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tollgate-")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder path, unique to this call, under the shared working folder."""
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``new_run_dir`` named and that this run has written and read."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
