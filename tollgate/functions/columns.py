@@ -10,13 +10,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Schema of the request payload.  Only the deadline is read; the second
-# field receives the text of a payload that is not valid for this schema.
+# The parser stops at the end of the first value and ignores what follows.
+# So the payload is read as a field of an object that goes on with the
+# payload's length: text after the payload breaks that object.  The last
+# field receives the text of an object that is not valid for this schema.
 _PAYLOAD = T.StructType([
-    T.StructField("requestExpiresAt", T.LongType()),
+    T.StructField("payload", T.StructType([T.StructField("requestExpiresAt", T.LongType())])),
+    T.StructField("payload_length", T.LongType()),
     T.StructField("_corrupt", T.StringType()),
 ])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
+                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Characters JSON counts as white space.
 _JSON_SPACE = " \t\n\r"
@@ -39,7 +43,7 @@ def last_header(headers: Column, name: str) -> Column:
 
 def decimal_long(text: Column) -> Column:
     """A string holding a decimal 64-bit integer as a long, else null."""
-    return F.when(text.rlike(r"^-?[0-9]{1,19}$"), text.try_cast("long"))
+    return F.when(text.rlike(r"\A-?[0-9]{1,19}\z"), text.try_cast("long"))
 
 
 def deadline_from_payload(value: Column) -> tuple[Column, Column]:
@@ -54,9 +58,13 @@ def deadline_from_payload(value: Column) -> tuple[Column, Column]:
     text = utf8(value)
     bare = F.trim(text, F.lit(_JSON_SPACE))
     no_payload = value.isNull() | (bare == F.lit("null"))
-    parsed = F.from_json(text, _PAYLOAD, _JSON_OPTIONS)
-    valid = no_payload | (parsed.isNotNull() & parsed["_corrupt"].isNull())
-    expires = F.when(~no_payload, parsed["requestExpiresAt"])
+    length = F.length(text)
+    parsed = F.from_json(F.concat(F.lit('{"payload":'), text, F.lit(',"payload_length":'),
+                                  length.cast("string"), F.lit("}")), _PAYLOAD, _JSON_OPTIONS)
+    valid = no_payload | F.coalesce(
+        parsed["_corrupt"].isNull() & parsed["payload"].isNotNull()
+        & (parsed["payload_length"] == length), F.lit(False))
+    expires = F.when(~no_payload, parsed["payload"]["requestExpiresAt"])
     return valid, expires
 
 
@@ -69,7 +77,7 @@ def epoch_millis(ts: Column) -> Column:
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division rounding toward minus infinity, exact for longs."""
     d = F.lit(int(divisor))
-    return ((value - F.pmod(value, d)) / d).cast("long")
+    return F.call_function("div", value - F.pmod(value, d), d)
 
 
 def floor_to(value: Column, step: int) -> Column:

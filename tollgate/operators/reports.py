@@ -193,7 +193,7 @@ def producer_retries(decisions: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-def client_bursts(decisions: DataFrame, gap_ms: int = 10_000, chunk_ms: int = 3_600_000) -> DataFrame:
+def client_bursts(decisions: DataFrame, gap_ms: int = 10_000, chunk_ms: int = MINUTE_MS) -> DataFrame:
     """Split each client's granted requests into bursts separated by quiet gaps.
 
     A burst starts at a client's first request and whenever a request comes
@@ -247,7 +247,7 @@ def peak_window_grants(decisions: DataFrame, periods: list[int], chunk_ms: int =
             .groupBy(*keys, "burst", "period_ms").agg(F.max("_peak").cast("long").alias("peak_grants")))
 
 
-def backlog_per_minute(decisions: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
+def backlog_per_minute(decisions: DataFrame, chunk_ms: int = MINUTE_MS) -> DataFrame:
     """Requests still waiting for quota at each minute boundary, per request key.
 
     A request waits at boundary ``t`` when ``received_ms <= t < granted_ms``.

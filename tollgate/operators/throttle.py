@@ -126,9 +126,10 @@ def throttle_clustered(base: DataFrame, keys: list[str], arrival: str, order: li
 
     running = (Window.partitionBy(*part, "_lane").orderBy("_seq")
                .rowsBetween(Window.unboundedPreceding, 0))
-    h = F.greatest(F.max("_v").over(running), F.try_element_at(F.col("_carry"), F.col("_lane")))
+    # Each row takes its own lane's value before the sort, so no map is sorted with it.
     granted = (numbered.join(carry, part, "left")
-               .withColumn("_h", h)
+               .withColumn("_carry", F.try_element_at(F.col("_carry"), F.col("_lane")))
+               .withColumn("_h", F.greatest(F.max("_v").over(running), F.col("_carry")))
                .withColumn("granted_ms", F.col("_j") * F.col("_period") + F.col("_h"))
                .withColumn("wait_ms", F.col("granted_ms") - F.col(arrival)))
     drop = [c for c in _INTERNAL if c in granted.columns]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tollgate import schemas
 from tollgate.operators import outputs, reports
-from tollgate.operators.decide import GRANTED, LIMITER_KEY, TOPIC_ORDER, decide
+from tollgate.operators.decide import LIMITER_KEY, TOPIC_ORDER, decide
 from tollgate.operators.decode import decode_requests, quarantine
 from tollgate.operators.expiry import drop_expired
 from tollgate.operators.policies import valid_policies, validate_policies
@@ -198,10 +198,6 @@ def topic_client_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.client_bursts(decided_topic(spark, tables_dir))
 
 
-def granted_only(decisions: DataFrame) -> DataFrame:
-    return decisions.where(F.col("outcome") == GRANTED)
-
-
 __all__ = [name for name in dir() if name.startswith("topic_")] + [
     "decided_topic", "throttle_key", "global_grants", "identify_grants", "custom_grants",
     "checked_policies", "policies_of", "fresh_topic_requests", "routed_topic_requests",
