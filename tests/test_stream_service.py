@@ -78,6 +78,9 @@ def test_stream_equals_batch_across_a_restart(spark):
     replies = service.stream_releases(spark, out).collect()
     assert sorted(r.request_offset for r in replies) == sorted(o for o, _ in expected)
     assert all(r.released_ms >= r.granted_ms for r in replies)
+    published = service.stream_replies(spark, out).collect()
+    assert len(published) == len(expected) and all(r.value is None for r in published)
+    assert all([h.key for h in r.headers] == ["clientId", "requestId", "sourceCluster"] for r in published)
     ids = {r.request_offset: r.request_id for r in replies}
     assert ids[first[-1][4] + 1] == 9_007_199_254_740_993
 
@@ -85,9 +88,47 @@ def test_stream_equals_batch_across_a_restart(spark):
     assert intake.count() == len(first) + len(second) - 1
     assert intake.where(F.col("status") == "bad_payload").count() == 1
 
-    summary = {r.request_key: r for r in service.latest_version(spark, f"{out}/summary").collect()}
+    summary = {r.request_key: r for r in service.stream_summary(spark, out).collect()}
     assert summary["global"].expired == 1 and summary["global"].granted == 120
     assert summary["identify"].granted == 17
-    registry = service.latest_version(spark, f"{out}/registry").collect()
+    registry = service.stream_registry(spark, out).collect()
     assert sorted((r.request_key, r.client_id, r.first_seen_ms) for r in registry) == [
         ("global", "b", BASE_MS), ("identify", "a", BASE_MS)]
+
+
+def test_late_requests_are_handled_and_minutes_written_once(spark):
+    """Requests far behind the others, some after the minutes were flushed, all leave their traces."""
+    run = new_run_dir(spark, f"stream-late-{uuid.uuid4().hex[:6]}")
+    stage, out, checkpoints = f"{run}/stage", f"{run}/out", f"{run}/checkpoints"
+    policies = policy_table(spark, [("identify", 1, 5000)])
+    hour = 3_600_000
+    parts = [[_record(i, "identify", f"c{i}", BASE_MS + i * hour) for i in range(4)],
+             [_record(9, "identify", "late", BASE_MS - 5 * hour), _record(10, "identify", "c3", BASE_MS + 9 * hour)]]
+    for part in parts:
+        spark.createDataFrame(part, schemas.RECORD).write.mode("append").parquet(stage)
+        service.start_intake(read_records(spark, stage, streaming=True), out, checkpoints).awaitTermination()
+        service.drain(service.start_limiter(spark, out, policies, checkpoints))
+        service.flush_minutes(spark, out)
+    offsets = [r[4] for part in parts for r in part]
+    assert sorted(r.offset for r in service.stream_grants(spark, out).collect()) == offsets
+    audit = service.stream_audit(spark, out)
+    assert sorted(r.offset for r in audit.where("event = 'granted'").collect()) == offsets
+    minutes = [r.minute_start_ms for r in service.stream_grant_rate(spark, out).collect()]
+    assert len(minutes) == len(set(minutes)) == 5
+    late = spark.read.parquet(f"{out}/late_grant_rate").collect()
+    assert [(r.grants, r.clients) for r in late] == [(1, 1)]
+
+
+def test_batch_tables_stay_small_and_right(spark, monkeypatch):
+    from tollgate.streaming import batch_tables
+
+    monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 3)
+    root = new_run_dir(spark, "batch-table")
+    table = batch_tables.BatchTable(spark, root, lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    for batch in range(14):
+        for _ in range(1 + batch % 2):  # a batch that runs again replaces its own changes
+            table.add(batch, spark.createDataFrame([("a", 1), (f"b{batch}", 2)], "k string, n long"))
+    assert {r.k: r.n for r in table.read().collect()} == {"a": 14} | {f"b{i}": 2 for i in range(14)}
+    assert {r.k: r.n for r in table.read(13).collect()}["a"] == 13
+    folders = [batch_tables.complete_batches(spark, root, kind) for kind in ("full", "delta")]
+    assert len(folders[0]) <= 2 and len(folders[1]) <= 7

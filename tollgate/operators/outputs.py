@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tollgate.operators.decide import EXPIRED, GRANTED
 
 # Header names of a written reply record.
-REPLY_HEADERS = [("requestId", "request_id"), ("clientId", "client_id"),
+REPLY_HEADERS = [("clientId", "client_id"), ("requestId", "request_id"),
                  ("sourceCluster", "source_cluster")]
 
 AUDIT_COLUMNS = ["topic", "partition", "offset", "event", "request_id", "request_key",
@@ -32,16 +32,29 @@ def replies(decisions: DataFrame) -> DataFrame:
 def reply_records(reply_rows: DataFrame) -> DataFrame:
     """Reply rows as topic records: key, null value and UTF-8 headers.
 
-    The headers carry the request id, client and cluster; a null field
-    gives no header.  The result can be written to a Kafka sink as is.
+    The headers carry the request id, client and cluster, in order of their
+    names; a null field gives no header.
     """
     headers = F.filter(
         F.array(*[F.struct(F.lit(name).alias("key"),
                            F.col(col).cast("string").cast("binary").alias("value"))
                   for name, col in REPLY_HEADERS]),
         lambda h: h["value"].isNotNull())
-    return reply_rows.select("key", "value", headers.alias("headers"),
-                             "request_partition", "request_offset", "granted_ms")
+    return reply_rows.select("key", F.lit(None).cast("binary").alias("value"), headers.alias("headers"))
+
+
+def write_replies(reply_rows: DataFrame, fmt: str = "parquet", options: dict[str, str] | None = None,
+                  path: str | None = None) -> None:
+    """Publish one record per reply, the service's only output.
+
+    ``fmt="kafka"`` appends to the topic that ``options`` name.  Any other
+    format writes a folder at ``path`` and replaces what an earlier run left.
+    """
+    writer = reply_rows.transform(reply_records).write.format(fmt).options(**(options or {}))
+    if fmt == "kafka":
+        writer.save()
+    else:
+        writer.mode("overwrite").save(path)
 
 
 def audit_log(decisions: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from tollgate.operators.decode import decode_requests, with_decoded_fields
 from tollgate.operators.policies import validate_policies
 from tollgate.operators.state import export_state
 from tollgate.operators.throttle import DEFAULT_CHUNK_MS
-from tollgate.plans.topic import DECISION_COLUMNS, policies_of
+from tollgate.plans.topic import DECISION_COLUMNS, policies_of, topic_replies
 from tollgate.schemas import DEFAULT_GRACE_MS
 from tollgate.session import new_run_dir
 from tollgate.sources.tables import read_policies, read_records, table_path
@@ -33,7 +33,8 @@ OK = "ok"
 
 def run_topic_replay(spark: SparkSession, records_path: str, policies_path: str, out_dir: str,
                      fmt: str = "parquet", options: dict[str, str] | None = None,
-                     grace_ms: int = DEFAULT_GRACE_MS, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+                     grace_ms: int = DEFAULT_GRACE_MS, chunk_ms: int = DEFAULT_CHUNK_MS,
+                     reply_format: str = "parquet", reply_options: dict[str, str] | None = None) -> DataFrame:
     """Decide every record of the topic and write all outputs under ``out_dir``.
 
     Writes ``staged``, ``policy_check``, ``decisions``, ``replies``,
@@ -57,8 +58,7 @@ def run_topic_replay(spark: SparkSession, records_path: str, policies_path: str,
     decided.write.mode("overwrite").parquet(f"{out_dir}/decisions")
     decisions = spark.read.parquet(f"{out_dir}/decisions")
 
-    (outputs.reply_records(outputs.replies(decisions))
-     .write.mode("overwrite").parquet(f"{out_dir}/replies"))
+    outputs.write_replies(outputs.replies(decisions), reply_format, reply_options, f"{out_dir}/replies")
     outputs.audit_log(decisions).write.mode("overwrite").parquet(f"{out_dir}/audit")
     outputs.client_registry(decisions).write.mode("overwrite").parquet(f"{out_dir}/registry")
     (staged.where(F.col("status") != OK).dropDuplicates(schemas.RECORD_POSITION)
@@ -67,6 +67,13 @@ def run_topic_replay(spark: SparkSession, records_path: str, policies_path: str,
     return decisions.select(*DECISION_COLUMNS)
 
 
+def published_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish a reply record per grant of the stored topic and read the records back."""
+    path = new_run_dir(spark, "replies")
+    outputs.write_replies(topic_replies(spark, tables_dir), path=path)
+    return spark.read.parquet(path)
+
+
 def topic_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The replay job over the stored tables, writing into a fresh work folder."""
     return run_topic_replay(spark, table_path(tables_dir, "quota_messages"),

@@ -1,0 +1,70 @@
+"""Tables that a stream adds to batch by batch, at a cost that does not grow with their age.
+
+Each micro-batch writes only its own changes.  Every ``COMPACT_EVERY`` batches the changes are
+merged into one full copy.  All writes are named by batch id, so a batch that runs again after a
+failure replaces its own.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from tollgate.session import remove_run_dir
+
+COMPACT_EVERY = 20
+LATEST = 1 << 62
+
+
+def complete_batches(spark: SparkSession, root: str, kind: str) -> list[int]:
+    """Batch ids of the fully written ``<kind>=<batch>`` folders under ``root``.
+
+    Listed through the Hadoop file system of the path, so the folder may be
+    on any storage the cluster mounts.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(root)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(path):
+        return []
+    names = [s.getPath() for s in system.listStatus(path) if s.getPath().getName().startswith(f"{kind}=")]
+    return sorted(int(p.getName().partition("=")[2]) for p in names if system.exists(hadoop.Path(p, "_SUCCESS")))
+
+
+class BatchTable:
+    """One such table.  ``merge`` turns the rows of several batches into the table's content."""
+
+    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame]):
+        self.spark, self.root, self.merge = spark, root, merge
+        self.written: list[tuple[int, str]] = []
+
+    def read(self, before: int = LATEST) -> DataFrame | None:
+        """The content as of the batches before ``before``; None if there are none."""
+        full = [b for b in complete_batches(self.spark, self.root, "full") if b < before][-1:]
+        changes = [b for b in complete_batches(self.spark, self.root, "delta")
+                   if b < before and (not full or b > full[0])]
+        paths = [f"{self.root}/full={b}" for b in full] + [f"{self.root}/delta={b}" for b in changes]
+        return self.merge(self.spark.read.parquet(*paths)) if paths else None
+
+    def add(self, batch_id: int, changes: DataFrame, keep: Column | None = None) -> None:
+        """Write a batch's changes; now and then, merge and drop what this process wrote before.
+
+        ``keep`` tells which rows a merged copy still needs.
+        """
+        path = f"{self.root}/delta={batch_id}"
+        changes.write.mode("overwrite").parquet(path)
+        self.written.append((batch_id, path))
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            before = self.read(batch_id)
+            older = [b for b in complete_batches(self.spark, self.root, "full") if b < batch_id]
+            rows = self.spark.read.parquet(path)
+            merged = self.merge(rows if before is None else before.unionByName(rows))
+            path = f"{self.root}/full={batch_id}"
+            (merged if keep is None else merged.where(keep)).write.mode("overwrite").parquet(path)
+            # The batch may still run again: what it was merged from stays until the next merge.
+            gone = [x for x in self.written if older and x[0] <= older[-1] and x[1] != f"{self.root}/full={older[-1]}"]
+            for item in gone:
+                remove_run_dir(self.spark, item[1])
+                self.written.remove(item)
+            self.written.append((batch_id, path))

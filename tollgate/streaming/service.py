@@ -11,7 +11,7 @@ Three queries, chained through exactly-once file sinks:
 * **limiter** routes requests to the static, validated policy table and
   keeps one limiter per (request_key, client_id) with
   ``applyInPandasWithState``.  Its ``foreachBatch`` writes the grants,
-  the released replies, the audit rows, and upserts the registry, the
+  the replies now due, the audit rows, and the changes of the registry, the
   running summary and the per-minute grant counts.  Every write is keyed
   by the micro-batch id, so a batch replayed after a failure overwrites
   its own output instead of adding to it.
@@ -32,7 +32,8 @@ from tollgate.operators.decode import with_decoded_fields
 from tollgate.operators.expiry import drop_expired
 from tollgate.operators.route import attach_policy
 from tollgate.functions.columns import floor_to
-from tollgate.streaming.limiter import EVENTS, PROCESSING_CLOCK, STATE, limiter_function
+from tollgate.streaming.batch_tables import LATEST, BatchTable, complete_batches
+from tollgate.streaming.limiter import EVENTS, STATE, limiter_function
 
 OK = "ok"
 MINUTE_MS = 60_000
@@ -59,10 +60,10 @@ def start_intake(records: DataFrame, out_dir: str, checkpoint_dir: str,
     return _trigger(writer, available_now, interval).start()
 
 
-def _stream_intake(spark: SparkSession, out_dir: str) -> DataFrame:
+def _stream_intake(spark: SparkSession, out_dir: str, max_files: int = 1000) -> DataFrame:
     schema = with_decoded_fields(spark.createDataFrame([], schemas.RECORD)) \
         .withColumn("status", F.lit(OK)).select(*INTAKE_COLUMNS).schema
-    return spark.readStream.schema(schema).parquet(f"{out_dir}/intake")
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{out_dir}/intake")
 
 
 def start_fresh(spark: SparkSession, out_dir: str, checkpoint_dir: str, grace_ms: int = 5000,
@@ -76,130 +77,136 @@ def start_fresh(spark: SparkSession, out_dir: str, checkpoint_dir: str, grace_ms
     return _trigger(writer, available_now, interval).start()
 
 
-def _complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the fully written ``v=<batch>`` folders under ``root``.
+def registry_table(spark: SparkSession, out_dir: str) -> BatchTable:
+    """Clients holding quota, each dated by its first grant."""
+    return BatchTable(spark, f"{out_dir}/registry", lambda rows: rows.groupBy(
+        "request_key", "client_id", "burst", "period_ms").agg(F.min("first_seen_ms").alias("first_seen_ms")))
 
-    Listed through the Hadoop file system of the path, so the folder may be
-    on any storage the cluster mounts.
+
+def summary_table(spark: SparkSession, out_dir: str) -> BatchTable:
+    """Running totals per request key."""
+    return BatchTable(spark, f"{out_dir}/summary", lambda rows: rows.groupBy("request_key").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("requests", "expired", "granted", "delayed")],
+        F.max("max_wait_ms").alias("max_wait_ms"),
+        *[F.sum(c).cast("long").alias(c) for c in ("total_wait_ms", "late_grants")]))
+
+
+class MinuteCounts:
+    """Grants per request key and minute, each minute written once, when it is complete.
+
+    A minute is complete when it ended ``lateness_ms`` before the latest arrival.  A grant that
+    still falls into a written minute is not lost: it is counted under ``late_grant_rate``.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return sorted(versions)
-
-
-def _latest_version(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    """The newest ``v=<batch>`` folder of a versioned table older than ``before``."""
-    versions = [v for v in _complete_versions(spark, root) if v < before]
-    return spark.read.parquet(f"{root}/v={versions[-1]}") if versions else None
-
-
-def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current content of a versioned table written by the limiter query."""
-    return _latest_version(spark, root, 1 << 62)
-
-
-def _upsert(spark: SparkSession, root: str, batch_id: int, delta: DataFrame, merge) -> None:
-    previous = _latest_version(spark, root, batch_id)
-    merged = delta if previous is None else merge(previous, delta)
-    merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
-
-
-def _merge_registry(previous: DataFrame, delta: DataFrame) -> DataFrame:
-    return (previous.unionByName(delta)
-            .groupBy("request_key", "client_id", "burst", "period_ms")
-            .agg(F.min("first_seen_ms").alias("first_seen_ms")))
-
-
-def _merge_summary(previous: DataFrame, delta: DataFrame) -> DataFrame:
-    return previous.unionByName(delta).groupBy("request_key").agg(
-        *[F.sum(c).cast("long").alias(c) for c in
-          ("requests", "expired", "granted", "delayed", "total_wait_ms", "late_grants")],
-        F.max("max_wait_ms").alias("max_wait_ms")).select(
-        "request_key", "requests", "expired", "granted", "delayed", "max_wait_ms", "total_wait_ms",
-        "late_grants")
-
-
-def _minutes_sink(spark: SparkSession, out_dir: str, batch_id: int, grants: DataFrame,
-                  watermark_ms: int | None) -> None:
-    """Carry open minutes forward and emit those no later input can reach."""
-    root = f"{out_dir}/open_minutes"
-    delta = (grants.withColumn("minute_start_ms", floor_to(F.col("granted_ms"), MINUTE_MS))
-             .groupBy("request_key", "minute_start_ms", "client_id").agg(F.count(F.lit(1)).alias("n")))
-    previous = _latest_version(spark, root, batch_id)
-    open_rows = delta if previous is None else previous.select(delta.columns).unionByName(delta)
-    open_rows = open_rows.groupBy("request_key", "minute_start_ms", "client_id").agg(
-        F.sum("n").cast("long").alias("n"))
-    complete = (F.lit(True) if watermark_ms is None
-                else F.col("minute_start_ms") + MINUTE_MS <= F.lit(int(watermark_ms)))
-    open_rows.persist()
-    (open_rows.where(complete).groupBy("request_key", "minute_start_ms")
-     .agg(F.sum("n").cast("long").alias("grants"), F.count("client_id").alias("clients"))
-     .write.mode("overwrite").parquet(f"{out_dir}/grant_rate/batch={batch_id}"))
-    open_rows.where(~complete).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
-    open_rows.unpersist()
+
+    def __init__(self, spark: SparkSession, out_dir: str, lateness_ms: int):
+        self.spark, self.out_dir, self.lateness_ms = spark, out_dir, lateness_ms
+        self.open = BatchTable(spark, f"{out_dir}/open_minutes", self._merge_open)
+        self.progress = BatchTable(spark, f"{out_dir}/progress", lambda rows: rows.agg(
+            F.max("received_ms").alias("received_ms"), F.max("written_to_ms").alias("written_to_ms")))
+
+    def _merge_open(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("request_key", "minute_start_ms", "client_id").agg(
+            F.sum("n").cast("long").alias("n"))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        (rows.groupBy("request_key", "minute_start_ms")
+         .agg(F.sum("n").cast("long").alias("grants"), F.count("client_id").alias("clients"))
+         .write.mode("overwrite").parquet(path))
+
+    def _state(self, before: int) -> tuple[int | None, int]:
+        """The latest arrival so far, and the time up to which minutes are written."""
+        saved = self.progress.read(before)
+        received, written = saved.first() if saved is not None else (None, None)
+        return received, -(1 << 62) if written is None else written
+
+    def add(self, batch_id: int, decided: DataFrame) -> None:
+        """Count a batch's grants and write the minutes that are now complete."""
+        received, written = self._state(batch_id)
+        latest = decided.agg(F.max("received_ms")).first()[0]
+        received = max(x for x in (received, latest) if x is not None)
+        minutes = self._merge_open(decided.where(F.col("outcome") == GRANTED).select(
+            "request_key", "client_id", floor_to(F.col("granted_ms"), MINUTE_MS).alias("minute_start_ms"),
+            F.lit(1).alias("n")))
+        still_open = F.col("minute_start_ms") >= written
+        self.open.add(batch_id, minutes.where(still_open), still_open)
+        late = minutes.where(~still_open)
+        if not late.isEmpty():
+            self._write(late, f"{self.out_dir}/late_grant_rate/batch={batch_id}")
+        complete = max(written, (received - self.lateness_ms) // MINUTE_MS * MINUTE_MS)
+        if complete > written:
+            self._write_between(batch_id + 1, written, complete, f"batch={batch_id}")
+        self._save(batch_id, received, complete)
+
+    def _write_between(self, before: int, start: int, end: int | None, name: str) -> None:
+        rows = self.open.read(before).where(F.col("minute_start_ms") >= start)
+        self._write(rows if end is None else rows.where(F.col("minute_start_ms") < end),
+                    f"{self.out_dir}/grant_rate/{name}")
+
+    def _save(self, batch_id: int, received: int, written: int) -> None:
+        self.progress.add(batch_id, self.spark.createDataFrame(
+            [(received, written)], "received_ms long, written_to_ms long"))
+
+    def flush(self) -> None:
+        """Write every minute still open, at the end of the input.  The service may go on later."""
+        batches = complete_batches(self.spark, f"{self.out_dir}/progress", "delta")
+        if not batches:
+            return
+        received, written = self._state(LATEST)
+        last = self.open.read().agg(F.max("minute_start_ms")).first()[0]
+        if last is not None and last >= written:
+            self._write_between(LATEST, written, None, f"batch={batches[-1]}-end")
+            self._save(batches[-1], received, last + MINUTE_MS)
 
 
 def start_limiter(spark: SparkSession, out_dir: str, policies: DataFrame, checkpoint_dir: str,
-                  grace_ms: int = 5000, clock: str = PROCESSING_CLOCK, lateness_ms: int = 0,
-                  interval: str = "1 second") -> StreamingQuery:
+                  grace_ms: int = 5000, lateness_ms: int = 3_600_000, interval: str = "1 second",
+                  max_files: int = 1000, reply_format: str = "parquet",
+                  reply_options: dict[str, str] | None = None) -> StreamingQuery:
     """Throttle the intake's requests with checkpointed per-client limiters.
 
-    ``policies`` is the static table of valid policies.  ``lateness_ms``
-    bounds how far behind the latest arrival a new request can arrive; the
-    per-minute grant counts are emitted once a minute ends that far behind.
+    ``policies`` is the static table of valid policies.  ``lateness_ms`` is
+    how far behind the latest arrival a request is expected at most; later
+    ones are handled all the same, but idle limiters are kept, and minutes
+    held open, only that long.  ``max_files`` bounds the intake files of one
+    micro-batch after a backlog; the rest waits for the next.  Replies go to
+    ``<out_dir>/replies`` or, for another ``reply_format`` such as ``kafka``,
+    where ``reply_options`` say.
+
     The query runs on a processing-time trigger: held replies are released
     by state timeouts, which need a trigger that keeps firing.  To replay a
     stored topic, start it and call :func:`drain`.
     """
-    requests = _stream_intake(spark, out_dir).where(F.col("status") == OK)
+    requests = _stream_intake(spark, out_dir, max_files).where(F.col("status") == OK)
     routed = attach_policy(requests.drop("status"), policies).withColumn(
         "outcome", outcome_of(F.col("burst"), F.col("expires_at_ms"), F.col("received_ms"), grace_ms))
     routed = routed.where(F.col("outcome").isin(GRANTED, EXPIRED)).select(
         "topic", "partition", "offset", "key", F.col("request_id").cast("string").alias("request_id"),
         "request_key", "client_id",
         "source_cluster", "received_ms", F.col("expires_at_ms").cast("string").alias("expires_at_ms"),
-        "burst", "period_ms", "outcome")
-    timeout = "ProcessingTimeTimeout" if clock == PROCESSING_CLOCK else "EventTimeTimeout"
-    if clock != PROCESSING_CLOCK:
-        routed = (routed.withColumn("_arrival", F.timestamp_millis("received_ms"))
-                  .withWatermark("_arrival", f"{int(lateness_ms)} milliseconds"))
-    events = routed.groupBy("request_key", "client_id").applyInPandasWithState(
-        limiter_function(clock), EVENTS, STATE, "append", timeout)
+        "burst", "period_ms", "outcome", F.timestamp_millis("received_ms").alias("_arrival"))
+    # With processing-time timeouts Spark drops no row behind the watermark.
+    events = (routed.withWatermark("_arrival", f"{int(lateness_ms)} milliseconds")
+              .groupBy("request_key", "client_id").applyInPandasWithState(
+        limiter_function(), EVENTS, STATE, "append", "ProcessingTimeTimeout"))
+    registry, summary = registry_table(spark, out_dir), summary_table(spark, out_dir)
+    minutes = MinuteCounts(spark, out_dir, int(lateness_ms))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # A processing-time timeout makes Spark run a batch on every trigger;
         # most of them release nothing and write nothing.
         batch = (batch.withColumn("request_id", F.col("request_id").cast("long"))
                  .withColumn("expires_at_ms", F.col("expires_at_ms").cast("long")).persist())
-        if batch.isEmpty():
-            batch.unpersist()
-            return
-        batch.write.mode("overwrite").parquet(f"{out_dir}/events/batch={batch_id}")
-        decided = (batch.where(F.col("kind").isin(GRANTED, EXPIRED))
-                   .withColumnRenamed("kind", "outcome"))
-        outputs.audit_log(decided).write.mode("overwrite").parquet(f"{out_dir}/audit/batch={batch_id}")
-        _upsert(spark, f"{out_dir}/registry", batch_id, outputs.client_registry(decided),
-                _merge_registry)
-        _upsert(spark, f"{out_dir}/summary", batch_id, reports.decision_summary(decided, grace_ms),
-                _merge_summary)
-        seen = decided.agg(F.max("received_ms")).first()[0]
-        marks = _latest_version(spark, f"{out_dir}/arrival_mark", batch_id)
-        mark = marks.first()[0] if marks is not None else None
-        if seen is not None:
-            mark = seen if mark is None else max(mark, seen)
-        spark.createDataFrame([(mark,)], "max_received_ms long").write.mode("overwrite").parquet(
-            f"{out_dir}/arrival_mark/v={batch_id}")
-        watermark = None if mark is None else mark - int(lateness_ms)
-        _minutes_sink(spark, out_dir, batch_id, decided.where(F.col("outcome") == GRANTED),
-                      watermark if watermark is not None else -(1 << 62))
+        if not batch.isEmpty():
+            batch.write.mode("overwrite").parquet(f"{out_dir}/events/batch={batch_id}")
+            released = batch.where(F.col("kind") == "released")
+            outputs.write_replies(released, reply_format, reply_options, f"{out_dir}/replies/batch={batch_id}")
+            decided = (batch.where(F.col("kind").isin(GRANTED, EXPIRED))
+                       .withColumnRenamed("kind", "outcome"))
+            if not decided.isEmpty():
+                outputs.audit_log(decided).write.mode("overwrite").parquet(f"{out_dir}/audit/batch={batch_id}")
+                registry.add(batch_id, outputs.client_registry(decided))
+                summary.add(batch_id, reports.decision_summary(decided, grace_ms))
+                minutes.add(batch_id, decided)
         batch.unpersist()
 
     writer = (events.writeStream.foreachBatch(sink)
@@ -234,10 +241,9 @@ def drain(query: StreamingQuery, poll_seconds: float = 0.5) -> None:
     query.stop()
 
 
-def flush_minutes(spark: SparkSession, out_dir: str, batch_id: int = 1 << 40) -> None:
-    """At the end of the input, emit every still-open minute."""
-    empty = spark.createDataFrame([], "request_key string, client_id string, granted_ms long")
-    _minutes_sink(spark, out_dir, batch_id, empty, None)
+def flush_minutes(spark: SparkSession, out_dir: str) -> None:
+    """At the end of the input, write every still-open minute."""
+    MinuteCounts(spark, out_dir, 0).flush()
 
 
 # Readers of the service's outputs.
@@ -260,6 +266,18 @@ def stream_releases(spark: SparkSession, out_dir: str) -> DataFrame:
                     "source_cluster", "granted_ms", "released_ms"))
 
 
+def stream_replies(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/replies").drop("batch")
+
+
+def stream_registry(spark: SparkSession, out_dir: str) -> DataFrame:
+    return registry_table(spark, out_dir).read()
+
+
+def stream_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    return summary_table(spark, out_dir).read()
+
+
 def stream_audit(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/audit").drop("batch")
 
