@@ -53,6 +53,18 @@ def outcome_of(burst: Column, expires_at: Column, received: Column, grace_ms: in
              .otherwise(F.lit(GRANTED)))
 
 
+def request_outcomes(requests: DataFrame, policies: DataFrame, grace_ms: int = DEFAULT_GRACE_MS,
+                     dedupe_on: list[str] | None = None) -> DataFrame:
+    """One row per request with its ``outcome`` and policy, but no grant times.
+
+    Whether a request is granted, expired or unrouted does not depend on the
+    throttle, so reports that need no times do without it.
+    """
+    routed = attach_policy(requests, policies).withColumn(
+        "outcome", outcome_of(F.col("burst"), F.col("expires_at_ms"), F.col("received_ms"), grace_ms))
+    return routed.dropDuplicates(dedupe_on) if dedupe_on else routed
+
+
 def decide(requests: DataFrame, policies: DataFrame, order: list[str],
            grace_ms: int = DEFAULT_GRACE_MS, chunk_ms: int = DEFAULT_CHUNK_MS,
            dedupe_on: list[str] | None = None, prior: DataFrame | None = None,

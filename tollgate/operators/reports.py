@@ -18,6 +18,7 @@ from tollgate.schemas import DEFAULT_GRACE_MS
 
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
+DAY_MS = 86_400_000
 
 # Wait buckets of the wait histogram: label, lowest and highest wait in ms
 # (inclusive; None means unbounded).
@@ -168,6 +169,50 @@ def cluster_quota_share(decisions: DataFrame) -> DataFrame:
     return counts.withColumn("share", (F.col("grants") / F.sum("grants").over(pair)).cast("double"))
 
 
+def cluster_blocking(granted: DataFrame) -> DataFrame:
+    """Which clusters of a client its waiting requests wait for.
+
+    A waiting request ``i`` of a limiter waits for exactly one grant, that of
+    request ``i - burst``.  ``granted`` must carry ``_seq``, the position in
+    the queue; joining on it spreads a busy client over all tasks.
+    """
+    keys = ["request_key", "client_id"]
+    waiting = granted.where(F.col("wait_ms") > 0).select(
+        *keys, "source_cluster", "wait_ms", (F.col("_seq") - F.col("burst")).alias("_seq"))
+    before = granted.select(*keys, "_seq", F.col("source_cluster").alias("blocking_cluster"))
+    return waiting.join(before, [*keys, "_seq"]).groupBy(*keys, "source_cluster", "blocking_cluster").agg(
+        F.count(F.lit(1)).alias("delayed"), F.sum("wait_ms").alias("total_wait_ms"),
+        F.max("wait_ms").alias("max_wait_ms"))
+
+
+def utc_day(ms: F.Column) -> F.Column:
+    """The UTC day of an epoch time in ms, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), floor_div(ms, DAY_MS).cast("int"))
+
+
+def daily_quota(decisions: DataFrame, minutes: DataFrame, backlog: DataFrame,
+                grace_ms: int = DEFAULT_GRACE_MS) -> DataFrame:
+    """One line per request key and day, from decisions and the per-minute reports."""
+    granted = F.col("outcome") == GRANTED
+    late = granted & is_late(F.col("granted_ms"), F.col("expires_at_ms"), grace_ms)
+    per_client = _routed(decisions).groupBy("request_key", utc_day(F.col("received_ms")).alias("day"), "client_id").agg(
+        F.count(F.lit(1)).alias("requests"), _count_if(F.col("outcome") == EXPIRED).alias("expired"),
+        _count_if(granted).alias("granted"), _count_if(granted & (F.col("wait_ms") > 0)).alias("delayed"),
+        _count_if(late).alias("late_grants"), F.sum("wait_ms").alias("total_wait_ms"))
+    counts = ["requests", "expired", "granted", "delayed", "late_grants"]
+    received = per_client.groupBy("request_key", "day").agg(
+        *(F.sum(c).alias(c) for c in counts), F.count("client_id").alias("clients"),
+        F.sum("total_wait_ms").alias("total_wait_ms"))
+    peaks = minutes.groupBy("request_key", utc_day(F.col("minute_start_ms")).alias("day")).agg(
+        F.max("grants").alias("peak_minute_grants"))
+    waits = backlog.groupBy("request_key", utc_day(F.col("minute_ms")).alias("day")).agg(
+        F.max("waiting").alias("peak_waiting"))
+    joined = received.join(peaks, ["request_key", "day"], "full").join(waits, ["request_key", "day"], "full")
+    return joined.select("request_key", "day", *(
+        F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+        for c in [*counts, "clients", "total_wait_ms", "peak_minute_grants", "peak_waiting"]))
+
+
 def unrouted_keys(decisions: DataFrame) -> DataFrame:
     """Request keys that match no valid policy, with requests, clients and time range."""
     unrouted = decisions.where(F.col("outcome") == UNROUTED)

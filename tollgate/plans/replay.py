@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate import schemas
-from tollgate.operators import outputs
+from tollgate.operators import outputs, reports
 from tollgate.operators.decide import PRIOR, TOPIC_ORDER, decide
 from tollgate.operators.decode import decode_requests, with_decoded_fields
 from tollgate.operators.policies import validate_policies
 from tollgate.operators.state import export_state
 from tollgate.operators.throttle import DEFAULT_CHUNK_MS
-from tollgate.plans.topic import DECISION_COLUMNS, policies_of, topic_replies
+from tollgate.plans.topic import DECISION_COLUMNS, LATE_COLUMNS, policies_of, topic_decisions, topic_replies
 from tollgate.schemas import DEFAULT_GRACE_MS
 from tollgate.session import new_run_dir
 from tollgate.sources.tables import read_policies, read_records, table_path
@@ -113,3 +113,27 @@ def run_resume_replay(spark: SparkSession, tables_dir: str, out_dir: str,
 
 def resume_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_resume_replay(spark, tables_dir, new_run_dir(spark, "resume-replay"))
+
+
+def run_daily_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Decide the topic once, save the decisions, and write the standing reports from them.
+
+    Writes ``decisions``, ``client_wait_summary``, ``late_grants``,
+    ``grant_rate_per_minute``, ``backlog_per_minute`` and ``daily`` under
+    ``out_dir`` and returns the last.  A re-run replaces them all.
+    """
+    def saved(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    decisions = saved("decisions", topic_decisions(spark, tables_dir))
+    saved("client_wait_summary", reports.client_wait_summary(decisions))
+    saved("late_grants", reports.late_grants(decisions).select(*LATE_COLUMNS))
+    minutes = saved("grant_rate_per_minute", reports.grant_rate_per_minute(decisions))
+    backlog = saved("backlog_per_minute", reports.backlog_per_minute(decisions))
+    return saved("daily", reports.daily_quota(decisions, minutes, backlog))
+
+
+def daily_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reporting job, writing into a fresh work folder."""
+    return run_daily_report(spark, tables_dir, new_run_dir(spark, "daily-report"))

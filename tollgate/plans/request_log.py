@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import reports
-from tollgate.operators.decide import LOG_ORDER, decide
+from tollgate.operators.decide import LOG_ORDER, decide, request_outcomes
 from tollgate.operators.state import export_state, latest_snapshot, merge_registry, merge_state
 from tollgate.plans.topic import policies_of
-from tollgate.session import new_run_dir
+from tollgate.schemas import SNAPSHOT_BY_DAY
+from tollgate.session import folder_exists, new_run_dir
 from tollgate.sources.tables import read_request_log, read_snapshot, table_path
 
 MISSING_CLIENT = "missing_client"
@@ -97,17 +98,28 @@ def merged_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merged_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshots = read_snapshot(spark, table_path(tables_dir, "limiter_snapshot"))
-    return merge_registry(snapshots, log_decisions(spark, tables_dir), policies_of(spark, tables_dir))
+    policies = policies_of(spark, tables_dir)
+    requests = log_requests(spark, tables_dir).where(F.col("client_id").isNotNull())
+    return merge_registry(snapshots, request_outcomes(requests, policies), policies)
 
 
-def run_daily_carryover(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def run_daily_carryover(spark: SparkSession, tables_dir: str, out_dir: str,
+                        state_dir: str | None = None, day: str = "1") -> DataFrame:
     """The daily run: read saved state, decide the log, write decisions and new state.
 
     The run's decisions (prior grants included, for the export) are written
     once and read back, so the export and the decisions come from one
-    computation.  The merged state is written as the new snapshot table.
+    computation.  The state goes to ``state_dir`` under ``day``, and the run
+    starts from the days before it there, besides the snapshot table.  So
+    the next day goes on where this one ended, and a day that runs again
+    starts where it did before and replaces its own state.
     """
-    prior = saved_state(spark, tables_dir)
+    state_dir = state_dir or f"{out_dir}/limiter_state"
+    snapshots = read_snapshot(spark, table_path(tables_dir, "limiter_snapshot"))
+    if folder_exists(spark, state_dir):
+        kept = spark.read.schema(SNAPSHOT_BY_DAY).parquet(state_dir)
+        snapshots = snapshots.unionByName(kept.where(F.col("day") < day).drop("day"))
+    prior = latest_snapshot(snapshots, policies_of(spark, tables_dir))
     prior.write.mode("overwrite").parquet(f"{out_dir}/prior_state")
     prior = spark.read.parquet(f"{out_dir}/prior_state")
     decided = _decide_log(spark, tables_dir, prior=prior, keep_sequence=True)
@@ -116,7 +128,7 @@ def run_daily_carryover(spark: SparkSession, tables_dir: str, out_dir: str) -> D
     (decided.where(F.col("outcome") != "prior").select(*LOG_DECISION_COLUMNS)
      .write.mode("overwrite").parquet(f"{out_dir}/decisions"))
     exported = export_state(decided, prior)
-    merge_state(prior, exported).write.mode("overwrite").parquet(f"{out_dir}/limiter_snapshot")
+    merge_state(prior, exported).write.mode("overwrite").parquet(f"{state_dir}/day={day}")
     return spark.read.parquet(f"{out_dir}/decisions")
 
 

@@ -13,15 +13,27 @@ from pyspark.sql import functions as F
 
 from tollgate import schemas
 from tollgate.operators import outputs, reports
-from tollgate.operators.decide import LIMITER_KEY, TOPIC_ORDER, decide
+from tollgate.operators.decide import (
+    GRANTED,
+    LIMITER_KEY,
+    TOPIC_ORDER,
+    checkpoint_clustered,
+    decide,
+    request_outcomes,
+)
 from tollgate.operators.decode import decode_requests, quarantine
 from tollgate.operators.expiry import drop_expired
 from tollgate.operators.policies import valid_policies, validate_policies
 from tollgate.operators.route import route_requests
-from tollgate.operators.throttle import throttle
+from tollgate.operators.throttle import cluster_by_chunk, throttle_clustered
 from tollgate.sources.tables import distinct_records, read_policies, read_records, table_path
 
+# Policies to compare on real traffic: request key, burst and period in ms.
+CANDIDATES = (("global", 50, 1000), ("global", 25, 1000), ("global", 100, 2000),
+              ("identify", 1, 5000), ("identify", 2, 5000), ("identify", 2, 10000))
+
 DECISION_COLUMNS = schemas.TOPIC_REQUEST_COLUMNS + ["outcome", "granted_ms", "wait_ms"]
+LATE_COLUMNS = schemas.TOPIC_REQUEST_COLUMNS + ["granted_ms", "lateness_ms"]
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,6 +88,12 @@ def decided_topic(spark: SparkSession, tables_dir: str, keep_key: bool = False)
                   dedupe_on=schemas.RECORD_POSITION)
 
 
+def topic_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every decoded request with its outcome and policy, without grant times."""
+    return request_outcomes(decode_requests(_raw_records(spark, tables_dir)), policies_of(spark, tables_dir),
+                            dedupe_on=schemas.RECORD_POSITION)
+
+
 def _decode_keeping_key(records: DataFrame) -> DataFrame:
     from tollgate.operators.decode import with_decoded_fields
     return with_decoded_fields(records).where(F.col("reason").isNull())
@@ -95,8 +113,29 @@ def throttle_key(spark: SparkSession, tables_dir: str, request_key: str, burst:
     """
     requests = drop_expired(decode_requests(_raw_records(spark, tables_dir)))
     one_key = requests.where(F.col("request_key") == F.lit(request_key))
-    return throttle(one_key, ["client_id"], "received_ms", TOPIC_ORDER, int(burst), int(period_ms),
-                    dedupe_on=schemas.RECORD_POSITION)
+    return _throttle_once(one_key, ["client_id"], int(burst), int(period_ms))
+
+
+def _throttle_once(requests: DataFrame, keys: list[str], burst: int | str, period: int | str) -> DataFrame:
+    """Read and shuffle the requests once; every step of the throttle works on the written result."""
+    clustered = checkpoint_clustered(cluster_by_chunk(requests, keys, "received_ms",
+                                                      dedupe_on=schemas.RECORD_POSITION))
+    return throttle_clustered(clustered, keys, "received_ms", TOPIC_ORDER, burst, period)
+
+
+def policy_candidates(spark: SparkSession, tables_dir: str,
+                      candidates: tuple[tuple[str, int, int], ...] = CANDIDATES) -> DataFrame:
+    """Grant times and waits of the same requests under several candidate policies.
+
+    All candidates share one pass: each request is copied to the candidates
+    of its key, and a candidate is part of the limiter key.
+    """
+    requests = drop_expired(decode_requests(_raw_records(spark, tables_dir)))
+    table = spark.createDataFrame(sorted(set(candidates)), "request_key string, burst int, period_ms long")
+    copied = requests.join(F.broadcast(table), "request_key")
+    granted = _throttle_once(copied, ["request_key", "burst", "period_ms", "client_id"], "burst", "period_ms")
+    return granted.select("request_key", "burst", "period_ms", "topic", "partition", "offset", "client_id",
+                          "received_ms", "granted_ms", "wait_ms")
 
 
 def global_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +169,7 @@ def topic_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return outputs.client_registry(decided_topic(spark, tables_dir))
+    return outputs.client_registry(topic_outcomes(spark, tables_dir))
 
 
 def topic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,9 +185,7 @@ def topic_top_waiting(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_late_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.late_grants(decided_topic(spark, tables_dir)).select(
-        "topic", "partition", "offset", "request_id", "request_key", "client_id", "source_cluster",
-        "received_ms", "expires_at_ms", "granted_ms", "lateness_ms")
+    return reports.late_grants(decided_topic(spark, tables_dir)).select(*LATE_COLUMNS)
 
 
 def topic_grant_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,23 +212,29 @@ def topic_wait_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_active_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.active_clients_per_hour(decided_topic(spark, tables_dir))
+    return reports.active_clients_per_hour(topic_outcomes(spark, tables_dir))
 
 
 def topic_expired_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.expired_by_cluster(decided_topic(spark, tables_dir))
+    return reports.expired_by_cluster(topic_outcomes(spark, tables_dir))
 
 
 def topic_cluster_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cluster_quota_share(decided_topic(spark, tables_dir))
+    return reports.cluster_quota_share(topic_outcomes(spark, tables_dir))
 
 
 def topic_unrouted_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.unrouted_keys(decided_topic(spark, tables_dir))
+    return reports.unrouted_keys(topic_outcomes(spark, tables_dir))
 
 
 def topic_producer_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.producer_retries(decided_topic(spark, tables_dir))
+    return reports.producer_retries(topic_outcomes(spark, tables_dir))
+
+
+def topic_cluster_blocking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    decisions = decide(decode_requests(_raw_records(spark, tables_dir)), policies_of(spark, tables_dir),
+                       order=TOPIC_ORDER, dedupe_on=schemas.RECORD_POSITION, keep_sequence=True)
+    return reports.cluster_blocking(decisions.where(F.col("outcome") == GRANTED))
 
 
 def topic_client_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:

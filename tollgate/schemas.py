@@ -56,6 +56,9 @@ SNAPSHOT = T.StructType([
     T.StructField("first_seen_ms", T.LongType()),
 ])
 
+# The same, saved run by run.
+SNAPSHOT_BY_DAY = T.StructType([*SNAPSHOT.fields, T.StructField("day", T.StringType())])
+
 DECISION_COLUMNS = ["outcome", "granted_ms", "wait_ms"]
 
 # Default policies of the service: 50 global requests per second and one

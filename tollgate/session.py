@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -12,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A checkpoint goes when nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -40,7 +44,8 @@ def work_root(spark: SparkSession) -> str:
 
     This is ``spark.checkpoint.dir``.  On a cluster it must be set and name
     storage that every executor can reach; without it this raises an error.
-    Only a local session, which has one machine, gets a new local folder.
+    Only a local session, which has one machine, gets a new local folder,
+    which goes when Python ends.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
@@ -48,11 +53,18 @@ def work_root(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tollgate-")
         spark.conf.set("spark.checkpoint.dir", root)
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, on whatever storage it names."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder path, unique to this call, under the shared working folder."""
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
