@@ -9,11 +9,13 @@ request id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import reports
-from tollgate.operators.decide import LOG_ORDER, decide, request_outcomes
+from tollgate.operators.decide import LOG_ORDER, PRIOR, decide, request_outcomes
 from tollgate.operators.state import export_state, latest_snapshot, merge_registry, merge_state
 from tollgate.plans.topic import policies_of
 from tollgate.schemas import SNAPSHOT_BY_DAY
@@ -103,14 +105,15 @@ def merged_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_registry(snapshots, request_outcomes(requests, policies), policies)
 
 
-def run_daily_carryover(spark: SparkSession, tables_dir: str, out_dir: str,
-                        state_dir: str | None = None, day: str = "1") -> DataFrame:
-    """The daily run: read saved state, decide the log, write decisions and new state.
+def continue_limiters(spark: SparkSession, tables_dir: str, decide_from: Callable[[DataFrame], DataFrame],
+                      columns: list[str], out_dir: str, state_dir: str | None = None, day: str = "1") -> DataFrame:
+    """One daily run: read saved state, decide from it, write decisions and the new state.
 
-    The run's decisions (prior grants included, for the export) are written
-    once and read back, so the export and the decisions come from one
-    computation.  The state goes to ``state_dir`` under ``day``, and the run
-    starts from the days before it there, besides the snapshot table.  So
+    ``decide_from`` decides the day's requests from the prior state and keeps
+    the queue positions.  Its result (prior grants included, for the export)
+    is written once and read back, so the export and the decisions come from
+    one computation.  The state goes to ``state_dir`` under ``day``, and the
+    run starts from the days before it there, besides the snapshot table.  So
     the next day goes on where this one ended, and a day that runs again
     starts where it did before and replaces its own state.
     """
@@ -122,15 +125,22 @@ def run_daily_carryover(spark: SparkSession, tables_dir: str, out_dir: str,
     prior = latest_snapshot(snapshots, policies_of(spark, tables_dir))
     prior.write.mode("overwrite").parquet(f"{out_dir}/prior_state")
     prior = spark.read.parquet(f"{out_dir}/prior_state")
-    decided = _decide_log(spark, tables_dir, prior=prior, keep_sequence=True)
-    decided.write.mode("overwrite").parquet(f"{out_dir}/run")
+    decide_from(prior).write.mode("overwrite").parquet(f"{out_dir}/run")
     decided = spark.read.parquet(f"{out_dir}/run")
-    (decided.where(F.col("outcome") != "prior").select(*LOG_DECISION_COLUMNS)
+    (decided.where(F.col("outcome") != PRIOR).select(*columns)
      .write.mode("overwrite").parquet(f"{out_dir}/decisions"))
     exported = export_state(decided, prior)
     merge_state(prior, exported).write.mode("overwrite").parquet(f"{state_dir}/day={day}")
     return spark.read.parquet(f"{out_dir}/decisions")
 
 
+def run_daily_carryover(spark: SparkSession, tables_dir: str, out_dir: str,
+                        state_dir: str | None = None, day: str = "1") -> DataFrame:
+    """Decide a day's request log, continuing each limiter; see :func:`continue_limiters`."""
+    return continue_limiters(
+        spark, tables_dir, lambda prior: _decide_log(spark, tables_dir, prior=prior, keep_sequence=True),
+        LOG_DECISION_COLUMNS, out_dir, state_dir, day)
+
+
 def daily_carryover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_daily_carryover(spark, tables_dir, new_run_dir(spark, "daily-carryover"))
