@@ -2,8 +2,6 @@
 
 import re
 
-import pytest
-
 from tollgate.llm import personal_data as pd
 
 

@@ -32,8 +32,8 @@ ROUNDS = 40
 THRESHOLD = 0.9
 # Countries whose account numbers begin with their code.
 ACCOUNT_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR HU IE IT LU NL NO PL PT RO SE TR".split()
-PERSONAL_WORDS = (r"(?i)\b(?:phone|tel|telefon|téléphone|teléfono|call|mobile|cell|fax|ssn|social security|passport|"
-                  r"iban|account|konto|compte|cuenta|card|born|reach (?:me|us) at|contact)\W*(?:\w+\W+){0,2}$")
+PERSONAL_WORDS = (r"(?i)\b(?:phone|tel|telefon|téléphone|teléfono|call|mobile|cell|fax|ssn|social security|"
+                  r"passport|iban|account|konto|compte|cuenta|card|born|reach (?:me|us) at|contact)\W*(?:\w+\W+){0,2}$")
 OTHER_WORDS = (r"(?i)\b(?:version|v|page|pages|isbn|issn|chapter|section|figure|fig|table|order|invoice|item|no|nr|"
                r"part|serial|population|total|sum|year|years|pp|vol)\W*$")
 
@@ -86,8 +86,10 @@ def votes(value: Column, before: Column) -> list[Column]:
 
 def candidates(text: Column, known: Column) -> Column:
     """Possible personal data that no fixed format covers."""
-    runs = F.when(text.rlike(r"[0-9][0-9().\x20/-]{5}|[A-Z]{2}[0-9]{2}"), found_spans(text, CANDIDATE)).otherwise(F.array())
-    return F.filter(runs, lambda c: ~F.exists(known, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
+    possible = text.rlike(r"[0-9][0-9().\x20/-]{5}|[A-Z]{2}[0-9]{2}")
+    runs = F.when(possible, found_spans(text, CANDIDATE)).otherwise(F.array())
+    overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    return F.filter(runs, lambda c: ~F.exists(known, lambda s: overlap(s, c)))
 
 
 def with_context(text: Column, spans: Column) -> Column:
@@ -114,7 +116,8 @@ def reliabilities(patterns: DataFrame, labelers: int, rounds: int = ROUNDS) -> D
         odds = log(chances[2 * labelers] / (1 - chances[2 * labelers]))
         for j in range(labelers):
             yes, wrong = chances[j], chances[labelers + j]
-            odds += F.when(cast[j] == 1, log(yes / wrong)).when(cast[j] == -1, log((1 - yes) / (1 - wrong))).otherwise(0.0)
+            odds += F.when(cast[j] == 1, log(yes / wrong)).when(
+                cast[j] == -1, log((1 - yes) / (1 - wrong))).otherwise(0.0)
         return 1 / (1 + exp(-odds))
 
     def total(rows: Column, value) -> Column:
