@@ -11,18 +11,6 @@ from tollgate.plans import topic_sql as sql
 from tollgate.session import new_run_dir
 from tollgate.sources.tables import table_path
 
-DAILY_REPORT_SQL = sql.DECIDED_CTE + """
-, days AS (
-  SELECT request_key, CAST(epoch_ms(received_ms) AS DATE) AS day, count(*) AS requests,
-         count(*) FILTER (outcome = 'expired') AS expired, count(*) FILTER (outcome = 'granted') AS granted,
-         count(*) FILTER (wait_ms > 0) AS delayed,
-         count(*) FILTER (outcome = 'granted' AND granted_ms::HUGEINT > expires_at_ms::HUGEINT + 5000) AS late,
-         count(DISTINCT client_id) AS clients, coalesce(sum(wait_ms), 0) AS waited
-  FROM decided WHERE outcome IN ('granted', 'expired') GROUP BY ALL)
-SELECT * FROM days
-"""
-
-
 def test_replay_writes_every_table_once(spark, sf001):
     out = new_run_dir(spark, "replay-test")
     for _ in range(2):
@@ -68,8 +56,7 @@ def test_daily_report_agrees_with_decisions(spark, sf001):
     daily = replay.run_daily_report(spark, sf001, out)
     counted = daily.where("requests > 0").drop("peak_minute_grants", "peak_waiting")
     con = duck(sf001)
-    assert_same_rows(counted.withColumn("day", F.col("day").cast("string")), con,
-                     DAILY_REPORT_SQL.replace("SELECT * FROM days", "SELECT * REPLACE (day::VARCHAR AS day) FROM days"))
+    assert_same_rows(counted.withColumn("day", F.col("day").cast("string")), con, sql.DAILY_COUNTS_SQL)
     assert_same_rows(spark.read.parquet(f"{out}/grant_rate_per_minute"), con, sql.TOPIC_GRANT_RATE_SQL)
     assert_same_rows(spark.read.parquet(f"{out}/backlog_per_minute"), con, sql.TOPIC_BACKLOG_SQL)
     peak = spark.read.parquet(f"{out}/backlog_per_minute").groupBy("request_key").agg(F.max("waiting"))

@@ -354,3 +354,13 @@ SELECT topic, "partition", count(*) AS records,
        coalesce(max(CASE WHEN us < before THEN (before - us) // 1000 END), 0) AS max_lateness_ms
 FROM p GROUP BY topic, "partition"
 """
+
+# The counts of the daily report by day of receipt; its peaks come from the per-minute reports.
+DAILY_COUNTS_SQL = DECIDED_CTE + """
+SELECT request_key, CAST(CAST(epoch_ms(received_ms) AS DATE) AS VARCHAR) AS day, count(*) AS requests,
+       count(*) FILTER (outcome = 'expired') AS expired, count(*) FILTER (outcome = 'granted') AS granted,
+       count(*) FILTER (wait_ms > 0) AS delayed,
+       count(*) FILTER (outcome = 'granted' AND granted_ms::HUGEINT > expires_at_ms::HUGEINT + 5000) AS late_grants,
+       count(DISTINCT client_id) AS clients, coalesce(sum(wait_ms), 0) AS total_wait_ms
+FROM decided WHERE outcome IN ('granted', 'expired') GROUP BY 1, 2
+"""
