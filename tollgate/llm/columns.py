@@ -25,7 +25,8 @@ def map_slices(start: Callable[[], Callable[[list], list]], returns: str) -> Cal
             for i in range(0, len(batch), ROWS_AT_ONCE):
                 yield pa.array(convert(batch.slice(i, ROWS_AT_ONCE).to_pylist()), kind)
 
-    return run
+    # So marked, it runs once per row; else Spark repeats it for a filter on its result.
+    return run.asNondeterministic()
 
 
 def map_column(start: Callable[[], Callable], returns: str) -> Callable[[str | Column], Column]:
