@@ -54,3 +54,14 @@ def test_odd_markup(spark):
     assert found[5] == f"Café & tea\n{text}\nOne twothree four. {text}\n{text}"
     assert found[6] == "\n".join([text] * 20_000)
     assert mt.extract_text(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("markup, shown", [
+    ("<svg class='icon' aria-label='a > b'/>", ""), ("<svg/>", ""), ("<svg><text>drawn</text></svg>", ""),
+    ("<video-js id=v></video-js>", ""), ("<audio-player src='a'>Listen</audio-player>", "Listen"),
+    ("<video src=v>No video</video>", ""), ("<math/>", ""),
+    ("<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding='tex'>x = 2</annotation></math>", "x=2")])
+def test_text_after_embedded_elements_stays(model, markup, shown):
+    text = "A long enough sentence stands here, so that it is clearly text. And one more."
+    page = f"<body><article><p>{text}</p><p>{text} {markup} {text}</p><p>{text}</p></article></body>"
+    assert mt.main_texts(model, [page]) == ["\n".join([text, " ".join(f"{text} {shown} {text}".split()), text])]

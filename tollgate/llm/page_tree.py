@@ -6,10 +6,13 @@ import html
 import re
 from dataclasses import dataclass, field
 
-# Comments, elements whose content is not shown text, tags, and declarations.
+# Comments, elements whose content is not shown text, tags, and declarations.  Of the elements that
+# hide their content, only those of drawings and formulas can be closed in their own tag.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|template|textarea|noscript|iframe|svg|math|object|canvas|audio|video)\b[^>]*>"
+    r"""|<(?!(?:svg|annotation|annotation-xml)(?=[\s/])(?:"[^"]*"|'[^']*'|[^"'>])*+(?<=/)>)"""
+    r"(script|style|title|template|textarea|noscript|iframe|svg|annotation|annotation-xml|object|canvas|audio|video)"
+    r"(?=[\s/>])[^>]*>"
     r".*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*+)>"""
     r"|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
