@@ -16,6 +16,8 @@ EPOCHS = 12
 BATCH = 64
 RATE = 0.004
 RECALL = 0.98
+# Candidates scored at a time: each takes about 100 KB meanwhile.
+SCORED_AT_ONCE = 256
 
 
 def windows(texts: list[str], spans: list[tuple[int, int]]) -> np.ndarray:
@@ -57,6 +59,14 @@ class CharacterNet:
     def probability(self, rows: np.ndarray) -> np.ndarray:
         return sigmoid(self.scale * self.raw(rows) + self.shift)
 
+    def score(self, text: str, spans: list[tuple[int, int]]) -> list[float]:
+        """Probabilities of any number of candidates in a text, in bounded memory."""
+        scores = []
+        for i in range(0, len(spans), SCORED_AT_ONCE):
+            part = spans[i:i + SCORED_AT_ONCE]
+            scores += self.probability(windows([text] * len(part), part)).tolist()
+        return scores
+
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))

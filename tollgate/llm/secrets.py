@@ -43,8 +43,15 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 def other_candidates(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Runs that may be credentials and that no pattern covers."""
-    runs = (m.span() for m in CANDIDATE.finditer(text))
-    return [("other", a, b) for a, b in runs if not any(a < end and start < b for _, start, end in known)]
+    covers = sorted((start, end) for _, start, end in known)
+    found, at, covered = [], 0, 0
+    for run in CANDIDATE.finditer(text):
+        while at < len(covers) and covers[at][0] < run.end():
+            covered = max(covered, covers[at][1])
+            at += 1
+        if covered <= run.start():
+            found.append(("other", *run.span()))
+    return found
 
 
 def made_up_findings(contexts: list[str], rng: random.Random) -> list[tuple[str, tuple[int, int], int]]:
@@ -103,7 +110,7 @@ def scanner(net: CharacterNet) -> Callable[[str | None], list[dict]]:
         spans = known + other_candidates(text or "", known)
         if not spans:
             return []
-        scores = net.probability(windows([text] * len(spans), [s[1:] for s in spans])).tolist()
+        scores = net.score(text, [s[1:] for s in spans])
         found = [(start, KINDS.index(kind), end, score) for (kind, start, end), score in zip(spans, scores)
                  if kind != "other" or score >= net.threshold]
         return [{"kind": KINDS[k], "start": a, "end": b, "probability": p} for a, k, b, p in sorted(found)]
