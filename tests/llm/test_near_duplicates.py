@@ -82,3 +82,17 @@ def test_odd_rows_and_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert nd.near_duplicates(empty).count() == 0
     assert nd.keep_one_of_each(empty).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    rnd = random.Random(4)
+    a, b, c, d, e = (" ".join(rnd.choices([f"w{i}" for i in range(300)], k=80)) for _ in range(5))
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (2, a, "x"), (None, a, "x"),  # repeated, copied, without id
+            (None, b, "x"), (None, b, "x"), (None, b.upper(), "x"),  # a group without any id
+            (3, c, "x"), (4, c, "x"), (4, d, "x"),  # an id on a copy and on a text of its own
+            (5, e, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    kept = nd.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    found = sorted((r.text.lower(), r.doc_id, r.source) for r in kept.collect())
+    assert found == sorted([(a, 1, "x"), (b, None, "x"), (c, 3, "x"), (d, 4, "x"), (e, 5, None)])

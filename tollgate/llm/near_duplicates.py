@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tollgate.llm.columns import map_column
 from tollgate.llm.components import component_roots
+from tollgate.operators.route import join_small
 from tollgate.session import work_root
 
 BITS = 64
@@ -172,13 +173,34 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with one left of each near-duplicate group, the one with the smallest id.
+    """The documents with exactly one row left of each near-duplicate group.
 
-    Columns stay as they are.  Rows without an id always stay.
+    It is the row with the smallest id; one without an id stays only if its whole group has none.
+    Rows are told apart by id and text, so an id that stands on two texts does no harm.  Of
+    repeated rows one stays.  Columns stay as they are.
     """
-    found = near_duplicates(docs, doc_id, text)
-    copies = found.where(F.col("component_id") < F.col(doc_id)).select(doc_id).distinct()
-    return docs.join(copies, doc_id, "left_anti").select(docs.columns)
+    work_root(docs.sparkSession)
+    fingerprint = map_column(lambda: lambda value: simhash(value, SHINGLE_WORDS), "long")
+    text_hash = F.xxhash64(text)
+    rows = docs.select(F.col(doc_id).alias("_id"), text_hash.alias("_hash"), fingerprint(text).alias("fingerprint")) \
+        .groupBy("_id", "_hash", "fingerprint").agg(F.count("*").alias("_rows")).checkpoint()
+    # Fingerprints are their own nodes here: ids may be missing or stand for several texts.
+    best = rows.groupBy("fingerprint").agg(
+        F.min(F.struct(F.col("_id").isNull().alias("without"), "_id", "_hash")).alias("best"))
+    roots = component_roots(fingerprint_links(best.select("fingerprint", F.col("fingerprint").alias("node"))))
+    chosen = best.join(roots, F.col("fingerprint") == F.col("node"), "left") \
+        .groupBy(F.coalesce("low", "fingerprint")).agg(F.min("best").alias("best")) \
+        .select(F.col("best._id").alias("id"), F.col("best._hash").alias("hash"))
+    is_chosen = F.col("_id").eqNullSafe(F.col("id")) & (F.col("_hash") == F.col("hash"))
+    marked = rows.join(chosen, is_chosen, "left").where("hash is null or _rows > 1") \
+        .select("_id", "_hash", F.col("hash").isNotNull().alias("_repeated")).checkpoint()
+
+    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash"))
+    single = docs.join(marked, same, "left_anti")
+    order = F.to_json(F.struct(*(c for c in docs.columns if c != text)))
+    repeated = join_small(docs, marked.where("_repeated"), same, "inner").groupBy("_id", "_hash").agg(
+        F.min_by(F.struct(*docs.columns), order).alias("row")).select("row.*")
+    return single.union(repeated)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
