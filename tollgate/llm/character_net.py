@@ -72,11 +72,12 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def train(rows: np.ndarray, labels: np.ndarray, seed: int = 1) -> CharacterNet:
+def train(rows: np.ndarray, labels: np.ndarray, judged: np.ndarray, seed: int = 1) -> CharacterNet:
     """Fit the network on three quarters of the windows; calibrate it on the others.
 
     The probability is calibrated by logistic regression on the raw score.  The threshold is the
-    highest that still finds ``RECALL`` of the findings set aside.
+    highest that still finds ``RECALL`` of those findings set aside that ``judged`` marks, which
+    are the ones that it will decide on.
     """
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(rows))
@@ -109,7 +110,7 @@ def train(rows: np.ndarray, labels: np.ndarray, seed: int = 1) -> CharacterNet:
         error = sigmoid(net.scale * raw + net.shift) - truth
         net.scale -= 0.05 * (np.mean(error * raw) + 0.01 * (net.scale - 1))
         net.shift -= 0.05 * np.mean(error)
-    found = np.sort(net.probability(rows[aside])[truth == 1])
+    found = np.sort(net.probability(rows[aside])[(truth == 1) & judged[aside]])
     if len(found):
         net.threshold = float(found[int((1 - RECALL) * len(found))])
     return net

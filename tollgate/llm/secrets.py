@@ -70,7 +70,10 @@ def made_up_findings(contexts: list[str], rng: random.Random) -> list[tuple[str,
         context = rng.choice(contexts) if contexts else ""
         cut = rng.randrange(len(context) + 1)
         before = context[:cut] + " " + rng.choice(("", "", "key ", "Bearer ", '"', "id=", "/")) * (i % 3 > 0)
-        made.append((before + value + " " + context[cut:], (len(before), len(before) + len(value)), secret))
+        whole, start, end = before + value + " " + context[cut:], len(before), len(before) + len(value)
+        # A scan may see a longer run, such as one with "id=" in front.
+        seen = [(a, b) for _, a, b in other_candidates(whole, pattern_spans(whole)) if a < end and start < b]
+        made.append((whole, seen[0] if seen else (start, end), secret))
     return made
 
 
@@ -78,8 +81,9 @@ def learn_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     """Train the network on labelled findings.
 
     Findings of the fixed patterns in a sample of about ``SAMPLE_DOCS`` documents, chosen by a
-    hash of their id, are examples; other long runs there are counterexamples.  Made-up values
-    add other alphabets and look-alikes.
+    hash of their id, are examples.  Other long runs there may be credentials or not, so they teach
+    nothing.  Made-up values add other alphabets and harmless look-alikes; those that no pattern
+    finds set the threshold.
     """
     count = docs.count()
     place = F.xxhash64(doc_id)
@@ -87,7 +91,7 @@ def learn_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     def labelled(value: str | None) -> list[dict]:
         known = pattern_spans(value or "")
         return [{"around": value[max(0, a - 30):a + 60], "start": min(a, 30), "size": b - a, "kind": kind}
-                for kind, a, b in known + other_candidates(value or "", known)] + [
+                for kind, a, b in known] + [
                     {"around": (value or "")[:90], "start": 0, "size": 0, "kind": "plain"}]
 
     kinds = "array<struct<around: string, start: int, size: int, kind: string>>"
@@ -95,11 +99,13 @@ def learn_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     rows = sample.select(F.explode(map_column(lambda: labelled, kinds)(F.col(text))).alias("found")) \
         .select("found.*").collect()
     rows.sort(key=lambda r: (r.around, r.start, r.size, r.kind))
-    examples = [(r.around, (r.start, r.start + r.size), int(r.kind != "other")) for r in rows if r.kind != "plain"]
-    contexts = [r.around for r in rows if r.kind == "plain" and r.around]
-    examples += made_up_findings(contexts, random.Random(1))
-    texts, spans, labels = zip(*examples)
-    return train(windows(texts, spans), np.array(labels, float))
+    examples = [(r.around, (r.start, r.start + r.size), 1) for r in rows if r.kind != "plain"]
+    contexts = [CANDIDATE.sub(" ", r.around) for r in rows if r.kind == "plain" and r.around]
+    made = made_up_findings(contexts, random.Random(1))
+    judged = [False] * len(examples) + [
+        ("other", *span) in other_candidates(whole, pattern_spans(whole)) for whole, span, _ in made]
+    texts, spans, labels = zip(*examples, *made)
+    return train(windows(texts, spans), np.array(labels, float), np.array(judged))
 
 
 def scanner(net: CharacterNet) -> Callable[[str | None], list[dict]]:
