@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from tollgate.llm import language_id as li
 
 
@@ -30,3 +32,9 @@ def test_odd_texts(spark, odd):
     assert li.identify_languages(made.limit(0), model).count() == 0
     alone = li.identify_languages(made, li.LanguageModel({"en": model.samples["en"]})).collect()
     assert alone[4].lang_pred == "en"
+
+
+def test_sample_without_ids_is_bounded(spark):
+    rows = spark.range(40_000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("en").alias("lang"), F.concat(
+        F.lit("some words "), F.when(F.col("id") < 20_000, F.col("id")).otherwise(0)).alias("text"))
+    assert 0.7 * li.SAMPLE_DOCS < li.sample_documents(rows, {"en": 20_000}).count() < 1.3 * li.SAMPLE_DOCS

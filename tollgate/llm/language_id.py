@@ -40,23 +40,36 @@ def letters(text: str | None) -> bytes:
     return words.encode() if any(map(str.isalpha, words)) else b""
 
 
+def sample_documents(known: DataFrame, different: dict[str, int], doc_id: str = "doc_id", text: str = "text",
+                     lang: str = "lang") -> DataFrame:
+    """Language, beginning and hash of about ``SAMPLE_DOCS`` different documents per language.
+
+    ``different`` says how many each language has.  They are chosen by a hash of id and text, so
+    neither missing ids nor repeated rows make the sample larger.
+    """
+    share = F.coalesce(*(F.when(F.col(lang) == k, F.lit(SAMPLE_DOCS / n)) for k, n in different.items()))
+    place = F.xxhash64(doc_id, text)
+    return known.where(F.shiftrightunsigned(place, 11) / float(1 << 53) < share).select(
+        F.col(lang).alias("lang"), F.substring(text, 1, SAMPLE_CHARS).alias("sample"), place.alias("place")) \
+        .dropDuplicates(["lang", "place"])
+
+
 def learn_languages(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     lang: str = "lang") -> LanguageModel:
     """Dictionaries from documents with a known language.
 
-    All labelled documents are counted; about ``SAMPLE_DOCS`` per language, chosen by a hash of
-    their id, are read.  Rows without text or language teach nothing.
+    All labelled documents are counted; about ``SAMPLE_DOCS`` different ones per language are
+    read.  Rows without text or language teach nothing.
     """
     known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    counts = known.groupBy(F.col(lang).alias("lang")).count().orderBy(F.desc("count"), "lang").collect()
+    counts = known.groupBy(F.col(lang).alias("lang")).agg(
+        F.count("*").alias("count"), F.approx_count_distinct(F.xxhash64(doc_id, text)).alias("different")) \
+        .orderBy(F.desc("count"), "lang").collect()
     if not counts:
         return LanguageModel({})
-    share = F.coalesce(*(F.when(F.col(lang) == r["lang"], F.lit(SAMPLE_DOCS / r["count"])) for r in counts))
-    place = F.xxhash64(doc_id)
-    rows = known.where(F.shiftrightunsigned(place, 11) / float(1 << 53) < share).select(
-        F.col(lang), F.substring(text, 1, SAMPLE_CHARS), place).collect()
+    rows = sample_documents(known, {r["lang"]: r["different"] for r in counts}, doc_id, text, lang).collect()
     samples = {r["lang"]: bytearray() for r in counts}
-    for language, sample, _ in sorted(rows, key=lambda r: (r[2], r[1])):
+    for language, sample, _ in sorted(rows, key=lambda r: (r["place"], r["sample"])):
         if len(samples[language]) < DICTIONARY_BYTES:
             samples[language] += letters(sample) + b"\n"
     return LanguageModel({k: bytes(v) for k, v in samples.items() if len(v) > 8})

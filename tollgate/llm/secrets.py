@@ -23,8 +23,10 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])"
                        r"[A-Za-z0-9+/_=-]{16,}")
 KINDS = ("assign", "access", "hex", "other")
-# Documents whose findings are sampled for training.
+# Documents whose findings are sampled for training, findings taken of each, and rows taken in all.
 SAMPLE_DOCS = 6_000
+FINDINGS_PER_DOC = 20
+SAMPLE_ROWS = 12_000
 # Made-up values per kind that show the network other alphabets and harmless look-alikes.
 MADE_UP = 1_200
 REPLACEMENT = "[secret]"
@@ -77,27 +79,38 @@ def made_up_findings(contexts: list[str], rng: random.Random) -> list[tuple[str,
     return made
 
 
-def learn_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> CharacterNet:
-    """Train the network on labelled findings.
+def sample_findings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """At most ``SAMPLE_ROWS`` pattern findings and text beginnings (of kind ``plain``).
 
-    Findings of the fixed patterns in a sample of about ``SAMPLE_DOCS`` documents, chosen by a
-    hash of their id, are examples.  Other long runs there may be credentials or not, so they teach
-    nothing.  Made-up values add other alphabets and harmless look-alikes; those that no pattern
-    finds set the threshold.
+    They come from about ``SAMPLE_DOCS`` different documents, chosen by a hash of id and text, and
+    are those with the smallest hashes.  No document gives more than ``FINDINGS_PER_DOC`` findings.
     """
-    count = docs.count()
-    place = F.xxhash64(doc_id)
+    place = F.xxhash64(doc_id, text)
+    different = docs.agg(F.approx_count_distinct(place)).first()[0]
 
     def labelled(value: str | None) -> list[dict]:
-        known = pattern_spans(value or "")
+        value = value or ""
+        known = pattern_spans(value)
+        if len(known) > FINDINGS_PER_DOC:
+            known = random.Random(len(value)).sample(known, FINDINGS_PER_DOC)
         return [{"around": value[max(0, a - 30):a + 60], "start": min(a, 30), "size": b - a, "kind": kind}
-                for kind, a, b in known] + [
-                    {"around": (value or "")[:90], "start": 0, "size": 0, "kind": "plain"}]
+                for kind, a, b in known] + [{"around": value[:90], "start": 0, "size": 0, "kind": "plain"}]
 
     kinds = "array<struct<around: string, start: int, size: int, kind: string>>"
-    sample = docs.where(F.shiftrightunsigned(place, 11) / float(1 << 53) < SAMPLE_DOCS / max(count, 1))
-    rows = sample.select(F.explode(map_column(lambda: labelled, kinds)(F.col(text))).alias("found")) \
-        .select("found.*").collect()
+    chosen = docs.select(F.col(text).alias("text"), place.alias("place")).where(
+        F.shiftrightunsigned("place", 11) / float(1 << 53) < SAMPLE_DOCS / max(different, 1)).dropDuplicates(["place"])
+    return chosen.select(F.explode(map_column(lambda: labelled, kinds)("text")).alias("found")) \
+        .select("found.*").orderBy(F.xxhash64("around", "start", "size", "kind")).limit(SAMPLE_ROWS)
+
+
+def learn_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> CharacterNet:
+    """Train the network on labelled findings.
+
+    Findings of the fixed patterns in a sample of the documents are examples.  Other long runs
+    there may be credentials or not, so they teach nothing.  Made-up values add other alphabets
+    and harmless look-alikes; those that no pattern finds set the threshold.
+    """
+    rows = sample_findings(docs, doc_id, text).collect()
     rows.sort(key=lambda r: (r.around, r.start, r.size, r.kind))
     examples = [(r.around, (r.start, r.start + r.size), 1) for r in rows if r.kind != "plain"]
     contexts = [CANDIDATE.sub(" ", r.around) for r in rows if r.kind == "plain" and r.around]
