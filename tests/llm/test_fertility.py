@@ -50,8 +50,23 @@ def test_verdicts(spark, model_file):
     assert fertility.judge_texts(docs.limit(0), model_file).count() == 0
 
 
+def test_one_source_of_junk_and_rare_languages(spark, model_file):
+    """A third of the rows is junk from one source; all texts are made up for the test."""
+    rnd = random.Random(9)
+    words = "the cat sat on a long mat and went home again with some bread for all its old friends near us".split()
+    rows = [(i, " ".join(rnd.choices(words, k=rnd.randrange(60, 400))), "en", f"good{i % 2}") for i in range(200)]
+    junk = [" ".join("%08x" % rnd.getrandbits(32) for _ in range(100)) for _ in range(102)]
+    rows += [(1000 + i, text, "en", "hot") for i, text in enumerate(junk[:100])]
+    rows += [(2000, junk[100], "xx", "hot"), (2001, junk[101], None, "good0"),
+             (2002, " ".join(rnd.choices(words, k=200)), "yy", "good1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in fertility.judge_texts(docs, model_file, source="source").where("kept").collect()}
+    assert kept == {*range(200), 2002}
+
+
 def test_labelled_documents(spark, sf01, model_file):
     docs = spark.read.parquet(os.path.join(sf01, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(sf01, "labels.parquet")).where("quality = 1")
-    good = fertility.judge_texts(docs, model_file).join(labels, "doc_id").where("not base_failed")
-    assert good.where("not kept").count() <= 0.01 * good.count()
+    for source in (None, "source"):
+        good = fertility.judge_texts(docs, model_file, source=source).join(labels, "doc_id").where("not base_failed")
+        assert good.where("not kept").count() <= 0.01 * good.count()
