@@ -16,16 +16,18 @@ def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
 
 
-def test_units_match_library(tokenizer_file):
+def test_units_match_library(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_UNITS", 1000)
     library = Tokenizer.from_file(tokenizer_file)
     with open(tokenizer_file, encoding="utf-8") as file:
-        encode = token_files.id_encoder(file.read())
+        encoder = token_files.UnitEncoder(file.read())
     rnd = random.Random(1)
     signs = "aB'st é中😀́   \t\n\r\x0b\x1c\x85\xa0 123½<|>_-.!?"
     texts = ["".join(rnd.choices(signs, k=rnd.randrange(14))) for _ in range(20_000)]
     texts += ["", " ", "a <|endoftext|> b<|endoftext|>  c", "x" * 30_000, " don't we'll ", "word  " * 20_000]
-    for text, found in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
-        assert np.frombuffer(encode(text), "<u4").tolist() == found.ids, repr(text)
+    coded = [packed for i in range(0, len(texts), 100) for packed in encoder.encode_all(texts[i:i + 100])]
+    for text, packed, found in zip(texts, coded, library.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(packed, "<u4").tolist() == found.ids, repr(text)
 
 
 def test_coding_round_trip():

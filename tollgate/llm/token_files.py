@@ -14,9 +14,11 @@ read alone and the corpus is encoded in one pass.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tollgate.llm.columns import ROWS_AT_ONCE
-from tollgate.llm.word_bpe import Remembered, share_file
+from tollgate.llm.word_bpe import share_file
 from tollgate.session import new_run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -41,6 +43,9 @@ IDS_AT_ONCE = 1 << 18
 STORED = np.arange(4) <= (np.arange(256)[:, None, None] >> 2 * np.arange(4)[:, None] & 3)
 # A space before other text always begins a new piece, so what lies between is encoded alone.
 UNIT_START = re.compile(r" (?=\S)")
+# Units remembered per Python worker, in each of two generations, and encoded as one text.
+REMEMBERED_UNITS = 400_000
+UNITS_AT_ONCE = 500
 FILES = "part int, place int, name string, docs long, ids long"
 
 
@@ -72,20 +77,55 @@ def unpack_ids(by_rank: np.ndarray, control: np.ndarray, data: np.ndarray, n: in
     return ids[:n]
 
 
-def id_encoder(spec: str):
-    """A function from a text to its packed ids, which asks the tokenizer once per unit of text."""
-    library = Tokenizer.from_str(spec)
-
-    def encode(unit: str) -> bytes:
-        return np.array(library.encode(unit, add_special_tokens=False).ids, "<u4").tobytes()
-
-    known = Remembered(lambda unit: encode(" " + unit))
-
-    def convert(text: str | None) -> bytes:
-        first, *units = UNIT_START.split(text or "")
-        return encode(first) + b"".join(map(known.__getitem__, units))
-
-    return convert
+class UnitEncoder:
+    """Packs texts' ids, asking the tokenizer only for units of text that it has not met lately."""
+
+    def __init__(self, spec: str):
+        self.library = Tokenizer.from_str(spec)
+        space = self.library.encode(" ", add_special_tokens=False).tokens[0]
+        self.opens = np.zeros(self.library.get_vocab_size(), bool)
+        self.opens[[i for token, i in self.library.get_vocab().items() if token.startswith(space)]] = True
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def learn(self, units: set[str]) -> dict[str, bytes]:
+        """The ids of units that are not known, encoded many at once.
+
+        Each unit begins with the only one of its tokens that opens with a space.
+        """
+        fresh = {u: self.older[u] for u in units if u in self.older}
+        new = [u for u in units if u not in fresh]
+        fresh.update((u, self.encode(" " + u)) for u in new if " " in u)
+        joined = [u for u in new if " " not in u]
+        chunks = [joined[i:i + UNITS_AT_ONCE] for i in range(0, len(joined), UNITS_AT_ONCE)]
+        found = self.library.encode_batch_fast([" " + " ".join(c) for c in chunks], add_special_tokens=False)
+        for chunk, coded in zip(chunks, found):
+            ids = np.array(coded.ids, "<u4")
+            starts, packed = (4 * np.flatnonzero(self.opens[ids])).tolist(), ids.tobytes()
+            fresh.update(zip(chunk, (packed[a:b] for a, b in zip(starts, [*starts[1:], len(packed)]))))
+        if len(self.known) > REMEMBERED_UNITS:
+            self.known, self.older = {}, self.known
+        self.known |= fresh
+        return fresh
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """The packed ids of each text; a null text has none."""
+        split = [UNIT_START.split(text or "") for text in texts]
+        coded = [[self.encode(first), *map(self.known.get, units)] for first, *units in split]
+        open_texts = [(units, codes) for units, codes in zip(split, coded) if None in codes]
+        fresh = self.learn({u for units, codes in open_texts for u, code in zip(units, codes) if code is None})
+        for units, codes in open_texts:
+            codes[:] = [fresh[u] if code is None else code for u, code in zip(units, codes)]
+        return [*map(b"".join, coded)]
+
+
+@functools.lru_cache(maxsize=2)
+def unit_encoder(spec: str) -> UnitEncoder:
+    """The encoder of a tokenizer file's content, kept by the Python worker from task to task."""
+    return UnitEncoder(spec)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, doc_id: str = "doc_id", text: str = "text",
@@ -105,7 +145,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, doc_id:
         "doc_id", "tie").drop("tie")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = id_encoder(spec.value), np.array([end_id], "<u4").tobytes()
+        encoder, end = unit_encoder(spec.value), np.array([end_id], "<u4").tobytes()
         storage, root = fs.FileSystem.from_uri(folder)
         storage.create_dir(root, recursive=True)
         part, place, held, doc_ids, coded = TaskContext.get().partitionId(), 0, 0, [], []
@@ -130,8 +170,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, doc_id:
         for batch in batches:
             for i in range(0, batch.num_rows, ROWS_AT_ONCE):
                 some = batch.slice(i, ROWS_AT_ONCE)
-                for key, value in zip(some["doc_id"].to_pylist(), some["text"].to_pylist()):
-                    packed = encode(value) + end
+                for key, packed in zip(some["doc_id"].to_pylist(), encoder.encode_all(some["text"].to_pylist())):
+                    packed += end
                     if coded and held + len(packed) // 4 > ids_in_file:
                         yield save()
                     doc_ids.append(key)
