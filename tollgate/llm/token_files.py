@@ -45,7 +45,7 @@ STORED = np.arange(4) <= (np.arange(256)[:, None, None] >> 2 * np.arange(4)[:, N
 UNIT_START = re.compile(r" (?=\S)")
 # Units remembered per Python worker, in each of two generations, and encoded as one text.
 REMEMBERED_UNITS = 400_000
-UNITS_AT_ONCE = 500
+UNITS_AT_ONCE = 100
 FILES = "part int, place int, name string, docs long, ids long"
 
 
