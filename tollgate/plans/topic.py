@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tollgate import schemas
 from tollgate.operators import outputs, reports
+from tollgate.operators.chunked_limiter import skip_late
 from tollgate.operators.decide import (
     GRANTED,
     LIMITER_KEY,
@@ -237,6 +238,11 @@ def topic_cluster_blocking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cluster_blocking(decisions.where(F.col("outcome") == GRANTED))
 
 
+def topic_without_late_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grant times if requests whose client has given up waiting used no quota."""
+    return skip_late(decided_topic(spark, tables_dir).where(F.col("outcome") == GRANTED))
+
+
 def topic_client_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.client_bursts(decided_topic(spark, tables_dir))
 
