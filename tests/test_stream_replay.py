@@ -1,17 +1,13 @@
 """The streaming service replayed over the stored topic, against the batch SQL."""
 
 import os
-import sys
 
 import pytest
 
-ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, ROOT)
-
-from _checks.tollgate import stream_replay
 from tests.compare import assert_same_rows, duck
 from tollgate.plans import topic_sql
-from tollgate.session import build_session
+from tollgate.streaming import replay as stream_replay
+from tollgate.streaming import service
 
 CASES = {
     "stream_dedupe_records": topic_sql.TOPIC_RECORDS_SQL,
@@ -26,14 +22,6 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def spark():
-    session = build_session("tollgate-stream", master="local[8]",
-                            conf={"spark.sql.shuffle.partitions": "8"})
-    session.sparkContext.setLogLevel("ERROR")
-    return session
-
-
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def tables_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
@@ -52,3 +40,15 @@ def test_replies_once_and_never_early(spark, tables_dir):
                      "replies")
     released = stream_replay.stream_release_grants(spark, tables_dir)
     assert released.count() == released.select("request_partition", "request_offset").distinct().count()
+
+
+def test_few_files_at_a_time(spark, sf001):
+    result = stream_replay.stream_throttle(spark, sf001, max_files=3)
+    assert_same_rows(result, duck(sf001), stream_replay.STREAM_GRANTS_SQL, "three files")
+
+
+def test_drain_raises_when_the_query_failed(spark):
+    rows = spark.readStream.format("rate").option("rowsPerSecond", 100).load()
+    failing = rows.selectExpr("raise_error('made to fail')").writeStream.format("noop").start()
+    with pytest.raises(Exception, match="made to fail"):
+        service.drain(failing)

@@ -52,6 +52,12 @@ def log_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.when(F.col("_missing"), F.lit(MISSING_CLIENT)).alias("reason")))
 
 
+def set_aside(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The requests that cannot be decided, once each, with the reason."""
+    missing = log_requests(spark, tables_dir).where(F.col("client_id").isNull())
+    return missing.dropDuplicates(["request_id"]).withColumn("reason", F.lit(MISSING_CLIENT))
+
+
 def log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.decision_summary(log_decisions(spark, tables_dir))
 
@@ -61,10 +67,7 @@ def run_request_log_job(spark: SparkSession, tables_dir: str, out_dir: str) -> D
 
     Outputs are replaced on a re-run, never appended to.
     """
-    requests = log_requests(spark, tables_dir)
-    (requests.where(F.col("client_id").isNull()).dropDuplicates(["request_id"])
-     .withColumn("reason", F.lit(MISSING_CLIENT))
-     .write.mode("overwrite").parquet(f"{out_dir}/set_aside"))
+    set_aside(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/set_aside")
     log_decisions(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/decisions")
     return spark.read.parquet(f"{out_dir}/decisions")
 

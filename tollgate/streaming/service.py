@@ -49,11 +49,16 @@ def _trigger(writer, available_now: bool, interval: str):
 
 def start_intake(records: DataFrame, out_dir: str, checkpoint_dir: str,
                  available_now: bool = True, interval: str = "1 second") -> StreamingQuery:
-    """Deduplicate and decode a stream of topic records into ``<out_dir>/intake``."""
+    """Deduplicate and decode a stream of topic records into ``<out_dir>/intake``.
+
+    Each micro-batch writes a client's requests to one file.  So they stay together, and in
+    order with those of other micro-batches, however few files the limiter reads at a time.
+    """
     deduped = records.dropDuplicates(schemas.RECORD_POSITION)
     decoded = (with_decoded_fields(deduped)
                .withColumn("status", F.coalesce(F.col("reason"), F.lit(OK)))
-               .select(*INTAKE_COLUMNS))
+               .select(*INTAKE_COLUMNS)
+               .repartition(F.when(F.col("status") == OK, F.col("client_id")).otherwise(F.col("offset").cast("string"))))
     writer = (decoded.writeStream.format("parquet").partitionBy("status")
               .option("checkpointLocation", f"{checkpoint_dir}/intake")
               .option("path", f"{out_dir}/intake").outputMode("append"))
@@ -227,9 +232,6 @@ def drain(query: StreamingQuery, poll_seconds: float = 0.5) -> None:
     """
     first = None
     while query.isActive:
-        error = query.exception()
-        if error is not None:
-            raise error
         progress = query.lastProgress
         if progress is not None:
             if first is None:
@@ -238,6 +240,10 @@ def drain(query: StreamingQuery, poll_seconds: float = 0.5) -> None:
             if progress.batchId > first and progress.numInputRows == 0 and idle:
                 break
         time.sleep(poll_seconds)
+    # A query that failed is no longer active.
+    error = query.exception()
+    if error is not None:
+        raise error
     query.stop()
 
 
