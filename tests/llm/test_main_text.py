@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
@@ -65,3 +66,36 @@ def test_text_after_embedded_elements_stays(model, markup, shown):
     text = "A long enough sentence stands here, so that it is clearly text. And one more."
     page = f"<body><article><p>{text}</p><p>{text} {markup} {text}</p><p>{text}</p></article></body>"
     assert mt.main_texts(model, [page]) == ["\n".join([text, " ".join(f"{text} {shown} {text}".split()), text])]
+
+
+@pytest.mark.parametrize("tag", ["p class=a title=it's", 'p class="a""', "p title='a > b'", "p data-x = \"1>2\" b=c'd"])
+def test_quotes_in_tags(model, tag):
+    text = "A long enough sentence stands here, and it isn't short. And one more."
+    page = f"<body><article><p>{text}</p><{tag}>{text}</p><p>{text}</p></article></body>"
+    assert mt.main_texts(model, [page]) == ["\n".join([text] * 3)]
+
+
+@pytest.mark.parametrize("markup", ["<p class=x ", "<svg a=\"", "<!-- ", "<script ", "<a b=\"c"])
+def test_unclosed_markup_is_read_once(markup):
+    page = "<p>Text.</p>" + markup * (1_000_000 // len(markup))
+    start = time.monotonic()
+    assert [text for _, text in read_tree(page)[1]][0] == "Text."
+    assert time.monotonic() - start < 20
+
+
+def test_stored_pages(spark, sf001):
+    """Most pages mark their article, which is then exactly what is taken."""
+    pages = spark.read.parquet(f"{sf001}/pages.parquet").select("page_id", "html").collect()
+    found = {r.page_id: r for r in mt.page_texts(spark, sf001).collect()}
+    assert len(found) == len(pages)
+    assert all(r.n_chars == len(r.text) for r in found.values())
+    marked = [p for p in pages if p.html and p.html.count("<article") == 1]
+    right = 0
+    for page in marked:
+        nodes, blocks = read_tree(page.html)
+        inside = {i for i, node in enumerate(nodes) if node.tag == "article"}
+        for i, node in enumerate(nodes):
+            if node.parent in inside:
+                inside.add(i)
+        right += found[page.page_id].text == "\n".join(text for i, text in blocks if i in inside)
+    assert right >= 0.9 * len(marked)

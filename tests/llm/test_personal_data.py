@@ -1,8 +1,13 @@
 """Personal data against plain patterns; all of it here is made up for the test."""
 
+import random
 import re
+import time
+
+from pyspark.sql import functions as F
 
 from tollgate.llm import personal_data as pd
+from tollgate.llm.spans import apart_from
 
 
 def luhn(number):
@@ -66,3 +71,29 @@ def test_labelers_add_spans(spark):
     assert not any(found[i] for i in range(200, 400))
     empty = docs.limit(0)
     assert pd.find_personal(empty, pd.learn_personal(empty)).count() == 0
+
+
+def test_long_log_in_linear_time(spark):
+    """A made-up log of addresses and numbers, long enough that comparing all pairs would take minutes."""
+    lines = [f"10.{i // 65536}.{i // 256 % 256}.{i % 256} order 12 34 56 78 {i % 10}" for i in range(100_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    known = docs.select(F.posexplode(pd.fixed_spans(F.col("text")))).select("pos", "col.*")
+    place, expected = 0, []
+    for line in lines:
+        expected.append((place, place + line.index(" ")))
+        place += len(line) + 1
+    start = time.monotonic()
+    assert [(r.start, r.end) for r in known.orderBy("pos").collect()] == expected
+    found = docs.select(F.size(pd.candidates(F.col("text"), pd.fixed_spans(F.col("text")))).alias("n")).first().n
+    assert found == len(lines)
+    assert time.monotonic() - start < 100
+
+
+def test_spans_apart_from_others(spark):
+    rnd = random.Random(8)
+    span = lambda: (a := rnd.randrange(60), a + rnd.randrange(1, 12))
+    rows = [([span() for _ in range(rnd.randrange(9))], [span() for _ in range(rnd.randrange(9))]) for _ in range(400)]
+    kind = "array<struct<start: int, end: int>>"
+    table = spark.createDataFrame(rows, f"a {kind}, b {kind}")
+    for row in table.withColumn("kept", apart_from(F.col("a"), F.col("b"))).collect():
+        assert row.kept == [s for s in row.a if not any(s.start < t.end and t.start < s.end for t in row.b)]

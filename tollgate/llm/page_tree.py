@@ -8,14 +8,18 @@ from dataclasses import dataclass, field
 
 # Comments, elements whose content is not shown text, tags, and declarations.  Of the elements that
 # hide their content, only those of drawings and formulas can be closed in their own tag.
+# A quote opens a value only right after the equals sign; elsewhere it is part of a name or value.
+ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+"""
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"""|<(?!(?:svg|annotation|annotation-xml)(?=[\s/])(?:"[^"]*"|'[^']*'|[^"'>])*+(?<=/)>)"""
+    rf"|<(?!(?:svg|annotation|annotation-xml)(?=[\s/]){ATTRIBUTES}(?<=/)>)"
     r"(script|style|title|template|textarea|noscript|iframe|svg|annotation|annotation-xml|object|canvas|audio|video)"
     r"(?=[\s/>])[^>]*>"
     r".*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*+)>"""
+    rf"|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})>"
     r"|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
+# Markup that the page's end cuts off.  Once ended, it is searched once, not again from every sign in it.
+UNENDED = re.compile(r"<[a-z/!?]", re.I)
 BLOCKS = frozenset(
     "address article aside blockquote body button caption dd details dialog div dl dt fieldset figcaption "
     "figure footer form h1 h2 h3 h4 h5 h6 header hr html label legend li main menu nav ol option p pre "
@@ -46,6 +50,8 @@ def read_tree(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     White space in a block becomes single spaces and character references are decoded.  Missing
     end tags are put in where the next element implies them.
     """
+    if UNENDED.search(page, page.rfind(">") + 1):
+        page += ">"
     nodes = [Node("html", -1, 0)]
     blocks: list[tuple[int, str]] = []
     open_nodes, pieces, links, at = [0], [], 0, 0

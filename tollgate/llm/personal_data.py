@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm.spans import found_spans, joined
+from tollgate.llm.spans import apart_from, found_spans, joined
 from tollgate.session import work_root
 
 NAME = "A-Za-z0-9._%+-"
@@ -88,8 +88,7 @@ def candidates(text: Column, known: Column) -> Column:
     """Possible personal data that no fixed format covers."""
     possible = text.rlike(r"[0-9][0-9().\x20/-]{5}|[A-Z]{2}[0-9]{2}")
     runs = F.when(possible, found_spans(text, CANDIDATE)).otherwise(F.array())
-    overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
-    return F.filter(runs, lambda c: ~F.exists(known, lambda s: overlap(s, c)))
+    return F.when(F.size(runs) > 0, apart_from(runs, known)).otherwise(runs)
 
 
 def with_context(text: Column, spans: Column) -> Column:
