@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+
 from tollgate.operators import outputs
 from tollgate.plans import request_log, topic
 from tollgate.session import new_run_dir
