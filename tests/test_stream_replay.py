@@ -16,6 +16,7 @@ CASES = {
     "stream_drop_expired": topic_sql.FRESH_TOPIC_REQUESTS_SQL,
     "stream_throttle": stream_replay.STREAM_GRANTS_SQL,
     "stream_audit_log": topic_sql.TOPIC_AUDIT_SQL,
+    "stream_backlog_per_minute": topic_sql.TOPIC_BACKLOG_SQL,
     "stream_client_registry": topic_sql.TOPIC_REGISTRY_SQL,
     "stream_decision_summary": topic_sql.TOPIC_SUMMARY_SQL,
     "stream_grant_rate_per_minute": topic_sql.TOPIC_GRANT_RATE_SQL,

@@ -1,0 +1,71 @@
+"""How many requests wait for quota at each minute, from the running service.
+
+A query of its own reads the limiter's events and counts with Spark's watermark in append mode, so
+each minute is written once, when no request received up to then can still come.  That depends on
+when requests are received, yet the rows that are counted lie later, at the minutes waited
+through.  So two watermarks are set, on receipts less the lateness and on the minutes, and Spark
+goes by the lesser.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tollgate.functions.columns import floor_to
+from tollgate.operators.decide import GRANTED
+from tollgate.schemas import RECORD_POSITION
+from tollgate.streaming.limiter import EVENTS
+
+MINUTE_MS = 60_000
+END = "end"
+# After every minute that is counted: 1 January 9999.
+END_MS = 253_370_764_800_000
+
+
+def _watched(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Granted requests with the minutes each waited through; ``place`` 0 is the receipt itself."""
+    events = (spark.readStream.schema(EVENTS).option("recursiveFileLookup", "true").parquet(f"{out_dir}/events")
+              .where(F.col("kind").isin(GRANTED, END)))
+    first, last = floor_to(F.col("received_ms") + MINUTE_MS - 1, MINUTE_MS), floor_to(F.col("granted_ms") - 1, MINUTE_MS)
+    minutes = F.when(first <= last, F.sequence(first, last, F.lit(MINUTE_MS).cast("long"))).otherwise(
+        F.array().cast("array<bigint>"))
+    return events.select(*RECORD_POSITION, "request_key", "client_id", "received_ms", F.posexplode(
+        F.concat(F.array("received_ms"), minutes)).alias("place", "at_ms")).withColumn("at", F.timestamp_millis("at_ms"))
+
+
+def start_backlog(spark: SparkSession, out_dir: str, checkpoint_dir: str, lateness_ms: int = 3_600_000,
+                  available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """Write the backlog of each complete minute to ``<out_dir>/backlog``.
+
+    ``lateness_ms`` is how far behind the latest receipt a request may come; one that comes later
+    would miss its minutes.
+    """
+    receipts = _watched(spark, out_dir).where("place = 0").withWatermark("at", f"{int(lateness_ms)} milliseconds")
+    waits = _watched(spark, out_dir).withWatermark("at", "0 seconds")
+    # The condition names ``at``, so that receipts still reach the watermarks.
+    waiting = receipts.unionByName(waits).where(F.when(F.col("at").isNotNull(), F.col("place") > 0))
+    # After a failure the limiter writes a batch's events again, in other files.
+    once = waiting.dropDuplicates([*RECORD_POSITION, "at"])
+    by_client = once.groupBy("at", "request_key", "client_id").agg(
+        F.count("*").alias("n"), F.min("received_ms").alias("oldest_ms"))
+    counted = by_client.groupBy("at", "request_key").agg(
+        F.sum("n").alias("waiting"), F.count("*").alias("waiting_clients"), F.min("oldest_ms").alias("oldest_ms"))
+    minute = F.unix_millis("at")
+    writer = (counted.select("request_key", minute.alias("minute_ms"), "waiting", "waiting_clients",
+                             (minute - F.col("oldest_ms")).alias("oldest_wait_ms"))
+              .writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", f"{checkpoint_dir}/backlog").option("path", f"{out_dir}/backlog"))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
+
+
+def end_input(spark: SparkSession, out_dir: str) -> None:
+    """Mark the end of a replay, so that the next run of the backlog query writes every open minute."""
+    row = {"kind": END, "received_ms": END_MS, "granted_ms": END_MS}
+    spark.createDataFrame([tuple(row.get(f.name) for f in EVENTS)], EVENTS).write.mode("overwrite").parquet(
+        f"{out_dir}/events/batch=-1")
+
+
+def read_backlog(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/backlog")
