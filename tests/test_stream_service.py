@@ -17,7 +17,7 @@ from tollgate.operators.decode import decode_requests
 from tollgate.operators.policies import policy_table
 from tollgate.session import new_run_dir
 from tollgate.sources.tables import distinct_records, read_records
-from tollgate.streaming import service
+from tollgate.streaming import minutes, service
 
 BASE_MS = 1_700_000_000_000
 
@@ -66,7 +66,6 @@ def test_stream_equals_batch_across_a_restart(spark):
         records = read_records(spark, stage, streaming=True, options={"maxFilesPerTrigger": "1"})
         service.start_intake(records, out, checkpoints).awaitTermination()
         service.drain(service.start_limiter(spark, out, policies, checkpoints))
-    service.flush_minutes(spark, out)
 
     batch_records = distinct_records(spark.createDataFrame(first + second, schemas.RECORD))
     batch = decide(decode_requests(batch_records), policies, TOPIC_ORDER, materialize=False)
@@ -97,7 +96,7 @@ def test_stream_equals_batch_across_a_restart(spark):
 
 
 def test_late_requests_are_handled_and_minutes_written_once(spark):
-    """Requests far behind the others, some after the minutes were flushed, all leave their traces."""
+    """Requests far behind the others, one after its minute was written, all leave their traces."""
     run = new_run_dir(spark, f"stream-late-{uuid.uuid4().hex[:6]}")
     stage, out, checkpoints = f"{run}/stage", f"{run}/out", f"{run}/checkpoints"
     policies = policy_table(spark, [("identify", 1, 5000)])
@@ -108,27 +107,14 @@ def test_late_requests_are_handled_and_minutes_written_once(spark):
         spark.createDataFrame(part, schemas.RECORD).write.mode("append").parquet(stage)
         service.start_intake(read_records(spark, stage, streaming=True), out, checkpoints).awaitTermination()
         service.drain(service.start_limiter(spark, out, policies, checkpoints))
-        service.flush_minutes(spark, out)
+        minutes.start_grant_rate(spark, out, checkpoints).awaitTermination()
+    minutes.end_input(spark, out)
+    minutes.start_grant_rate(spark, out, checkpoints).awaitTermination()
     offsets = [r[4] for part in parts for r in part]
     assert sorted(r.offset for r in service.stream_grants(spark, out).collect()) == offsets
     audit = service.stream_audit(spark, out)
     assert sorted(r.offset for r in audit.where("event = 'granted'").collect()) == offsets
-    minutes = [r.minute_start_ms for r in service.stream_grant_rate(spark, out).collect()]
-    assert len(minutes) == len(set(minutes)) == 5
-    late = spark.read.parquet(f"{out}/late_grant_rate").collect()
-    assert [(r.grants, r.clients) for r in late] == [(1, 1)]
-
-
-def test_batch_tables_stay_small_and_right(spark, monkeypatch):
-    from tollgate.streaming import batch_tables
-
-    monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 3)
-    root = new_run_dir(spark, "batch-table")
-    table = batch_tables.BatchTable(spark, root, lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
-    for batch in range(14):
-        for _ in range(1 + batch % 2):  # a batch that runs again replaces its own changes
-            table.add(batch, spark.createDataFrame([("a", 1), (f"b{batch}", 2)], "k string, n long"))
-    assert {r.k: r.n for r in table.read().collect()} == {"a": 14} | {f"b{i}": 2 for i in range(14)}
-    assert {r.k: r.n for r in table.read(13).collect()}["a"] == 13
-    folders = [batch_tables.complete_batches(spark, root, kind) for kind in ("full", "delta")]
-    assert len(folders[0]) <= 2 and len(folders[1]) <= 7
+    written = [r.minute_start_ms for r in minutes.read_grant_rate(spark, out).collect()]
+    assert len(written) == len(set(written)) == 5
+    late = minutes.missed_grants(spark, out).collect()
+    assert [(r.minute_start_ms, r.grants) for r in late] == [((BASE_MS - 5 * hour) // 60_000 * 60_000, 1)]

@@ -11,10 +11,12 @@ Three queries, chained through exactly-once file sinks:
 * **limiter** routes requests to the static, validated policy table and
   keeps one limiter per (request_key, client_id) with
   ``applyInPandasWithState``.  Its ``foreachBatch`` writes the grants,
-  the replies now due, the audit rows, and the changes of the registry, the
-  running summary and the per-minute grant counts.  Every write is keyed
-  by the micro-batch id, so a batch replayed after a failure overwrites
-  its own output instead of adding to it.
+  the replies now due and the audit rows.  Every write is keyed by the
+  micro-batch id, so a batch replayed after a failure overwrites its own
+  output instead of adding to it.
+
+The registry and the totals are aggregates of the saved events.  Counts per
+minute come from queries of their own, see ``minutes``.
 """
 
 from __future__ import annotations
@@ -31,12 +33,9 @@ from tollgate.operators.decide import EXPIRED, GRANTED, outcome_of
 from tollgate.operators.decode import with_decoded_fields
 from tollgate.operators.expiry import drop_expired
 from tollgate.operators.route import attach_policy
-from tollgate.functions.columns import floor_to
-from tollgate.streaming.batch_tables import LATEST, BatchTable, complete_batches
 from tollgate.streaming.limiter import EVENTS, STATE, limiter_function
 
 OK = "ok"
-MINUTE_MS = 60_000
 
 INTAKE_COLUMNS = [f.name for f in schemas.RECORD.fields] + [
     "request_id", "request_key", "client_id", "source_cluster", "received_ms", "expires_at_ms",
@@ -82,87 +81,6 @@ def start_fresh(spark: SparkSession, out_dir: str, checkpoint_dir: str, grace_ms
     return _trigger(writer, available_now, interval).start()
 
 
-def registry_table(spark: SparkSession, out_dir: str) -> BatchTable:
-    """Clients holding quota, each dated by its first grant."""
-    return BatchTable(spark, f"{out_dir}/registry", lambda rows: rows.groupBy(
-        "request_key", "client_id", "burst", "period_ms").agg(F.min("first_seen_ms").alias("first_seen_ms")))
-
-
-def summary_table(spark: SparkSession, out_dir: str) -> BatchTable:
-    """Running totals per request key."""
-    return BatchTable(spark, f"{out_dir}/summary", lambda rows: rows.groupBy("request_key").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("requests", "expired", "granted", "delayed")],
-        F.max("max_wait_ms").alias("max_wait_ms"),
-        *[F.sum(c).cast("long").alias(c) for c in ("total_wait_ms", "late_grants")]))
-
-
-class MinuteCounts:
-    """Grants per request key and minute, each minute written once, when it is complete.
-
-    A minute is complete when it ended ``lateness_ms`` before the latest arrival.  A grant that
-    still falls into a written minute is not lost: it is counted under ``late_grant_rate``.
-    """
-
-    def __init__(self, spark: SparkSession, out_dir: str, lateness_ms: int):
-        self.spark, self.out_dir, self.lateness_ms = spark, out_dir, lateness_ms
-        self.open = BatchTable(spark, f"{out_dir}/open_minutes", self._merge_open)
-        self.progress = BatchTable(spark, f"{out_dir}/progress", lambda rows: rows.agg(
-            F.max("received_ms").alias("received_ms"), F.max("written_to_ms").alias("written_to_ms")))
-
-    def _merge_open(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("request_key", "minute_start_ms", "client_id").agg(
-            F.sum("n").cast("long").alias("n"))
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        (rows.groupBy("request_key", "minute_start_ms")
-         .agg(F.sum("n").cast("long").alias("grants"), F.count("client_id").alias("clients"))
-         .write.mode("overwrite").parquet(path))
-
-    def _state(self, before: int) -> tuple[int | None, int]:
-        """The latest arrival so far, and the time up to which minutes are written."""
-        saved = self.progress.read(before)
-        received, written = saved.first() if saved is not None else (None, None)
-        return received, -(1 << 62) if written is None else written
-
-    def add(self, batch_id: int, decided: DataFrame) -> None:
-        """Count a batch's grants and write the minutes that are now complete."""
-        received, written = self._state(batch_id)
-        latest = decided.agg(F.max("received_ms")).first()[0]
-        received = max(x for x in (received, latest) if x is not None)
-        minutes = self._merge_open(decided.where(F.col("outcome") == GRANTED).select(
-            "request_key", "client_id", floor_to(F.col("granted_ms"), MINUTE_MS).alias("minute_start_ms"),
-            F.lit(1).alias("n")))
-        still_open = F.col("minute_start_ms") >= written
-        self.open.add(batch_id, minutes.where(still_open), still_open)
-        late = minutes.where(~still_open)
-        if not late.isEmpty():
-            self._write(late, f"{self.out_dir}/late_grant_rate/batch={batch_id}")
-        complete = max(written, (received - self.lateness_ms) // MINUTE_MS * MINUTE_MS)
-        if complete > written:
-            self._write_between(batch_id + 1, written, complete, f"batch={batch_id}")
-        self._save(batch_id, received, complete)
-
-    def _write_between(self, before: int, start: int, end: int | None, name: str) -> None:
-        rows = self.open.read(before).where(F.col("minute_start_ms") >= start)
-        self._write(rows if end is None else rows.where(F.col("minute_start_ms") < end),
-                    f"{self.out_dir}/grant_rate/{name}")
-
-    def _save(self, batch_id: int, received: int, written: int) -> None:
-        self.progress.add(batch_id, self.spark.createDataFrame(
-            [(received, written)], "received_ms long, written_to_ms long"))
-
-    def flush(self) -> None:
-        """Write every minute still open, at the end of the input.  The service may go on later."""
-        batches = complete_batches(self.spark, f"{self.out_dir}/progress", "delta")
-        if not batches:
-            return
-        received, written = self._state(LATEST)
-        last = self.open.read().agg(F.max("minute_start_ms")).first()[0]
-        if last is not None and last >= written:
-            self._write_between(LATEST, written, None, f"batch={batches[-1]}-end")
-            self._save(batches[-1], received, last + MINUTE_MS)
-
-
 def start_limiter(spark: SparkSession, out_dir: str, policies: DataFrame, checkpoint_dir: str,
                   grace_ms: int = 5000, lateness_ms: int = 3_600_000, interval: str = "1 second",
                   max_files: int = 1000, reply_format: str = "parquet",
@@ -171,8 +89,7 @@ def start_limiter(spark: SparkSession, out_dir: str, policies: DataFrame, checkp
 
     ``policies`` is the static table of valid policies.  ``lateness_ms`` is
     how far behind the latest arrival a request is expected at most; later
-    ones are handled all the same, but idle limiters are kept, and minutes
-    held open, only that long.  ``max_files`` bounds the intake files of one
+    ones are handled all the same, but idle limiters are kept only that long.  ``max_files`` bounds the intake files of one
     micro-batch after a backlog; the rest waits for the next.  Replies go to
     ``<out_dir>/replies`` or, for another ``reply_format`` such as ``kafka``,
     where ``reply_options`` say.
@@ -193,8 +110,6 @@ def start_limiter(spark: SparkSession, out_dir: str, policies: DataFrame, checkp
     events = (routed.withWatermark("_arrival", f"{int(lateness_ms)} milliseconds")
               .groupBy("request_key", "client_id").applyInPandasWithState(
         limiter_function(), EVENTS, STATE, "append", "ProcessingTimeTimeout"))
-    registry, summary = registry_table(spark, out_dir), summary_table(spark, out_dir)
-    minutes = MinuteCounts(spark, out_dir, int(lateness_ms))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # A processing-time timeout makes Spark run a batch on every trigger;
@@ -209,9 +124,6 @@ def start_limiter(spark: SparkSession, out_dir: str, policies: DataFrame, checkp
                        .withColumnRenamed("kind", "outcome"))
             if not decided.isEmpty():
                 outputs.audit_log(decided).write.mode("overwrite").parquet(f"{out_dir}/audit/batch={batch_id}")
-                registry.add(batch_id, outputs.client_registry(decided))
-                summary.add(batch_id, reports.decision_summary(decided, grace_ms))
-                minutes.add(batch_id, decided)
         batch.unpersist()
 
     writer = (events.writeStream.foreachBatch(sink)
@@ -247,11 +159,6 @@ def drain(query: StreamingQuery, poll_seconds: float = 0.5) -> None:
     query.stop()
 
 
-def flush_minutes(spark: SparkSession, out_dir: str) -> None:
-    """At the end of the input, write every still-open minute."""
-    MinuteCounts(spark, out_dir, 0).flush()
-
-
 # Readers of the service's outputs.
 
 def read_events(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -276,12 +183,19 @@ def stream_replies(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/replies").drop("batch")
 
 
+def _decided(spark: SparkSession, out_dir: str) -> DataFrame:
+    events = read_events(spark, out_dir).where(F.col("kind").isin(GRANTED, EXPIRED))
+    return events.withColumnRenamed("kind", "outcome")
+
+
 def stream_registry(spark: SparkSession, out_dir: str) -> DataFrame:
-    return registry_table(spark, out_dir).read()
+    """Clients holding quota so far, each dated by its first grant."""
+    return outputs.client_registry(_decided(spark, out_dir))
 
 
-def stream_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    return summary_table(spark, out_dir).read()
+def stream_summary(spark: SparkSession, out_dir: str, grace_ms: int = 5000) -> DataFrame:
+    """Totals per request key so far."""
+    return reports.decision_summary(_decided(spark, out_dir), grace_ms)
 
 
 def stream_audit(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -290,9 +204,3 @@ def stream_audit(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_intake(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/intake")
-
-
-def stream_grant_rate(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/grant_rate").drop("batch").select(
-        "request_key", "minute_start_ms", "grants", "clients")
-
