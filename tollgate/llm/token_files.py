@@ -115,16 +115,23 @@ class UnitEncoder:
         """The packed ids of each text; a null text has none."""
         split = [UNIT_START.split(text or "") for text in texts]
         coded = [[self.encode(first), *map(self.known.get, units)] for first, *units in split]
-        open_texts = [(units, codes) for units, codes in zip(split, coded) if None in codes]
-        fresh = self.learn({u for units, codes in open_texts for u, code in zip(units, codes) if code is None})
-        for units, codes in open_texts:
-            codes[:] = [fresh[u] if code is None else code for u, code in zip(units, codes)]
+        missing = []
+        for units, codes in zip(split, coded):
+            at = -1
+            for _ in range(codes.count(None)):
+                at = codes.index(None, at + 1)
+                missing.append((codes, at, units[at]))
+        fresh = self.learn({unit for _, _, unit in missing})
+        for codes, at, unit in missing:
+            codes[at] = fresh[unit]
         return [*map(b"".join, coded)]
 
 
 @functools.lru_cache(maxsize=2)
 def unit_encoder(spec: str) -> UnitEncoder:
     """The encoder of a tokenizer file's content, kept by the Python worker from task to task."""
+    # Each core has a task already, so the library's own threads would only compete with them.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return UnitEncoder(spec)
 
 
