@@ -12,6 +12,8 @@ from tollgate.streaming import service
 CASES = {
     "stream_dedupe_records": topic_sql.TOPIC_RECORDS_SQL,
     "stream_decode_requests": topic_sql.TOPIC_REQUESTS_SQL,
+    "stream_limiter_state_size": topic_sql.LIMITER_STATE_SIZE_SQL,
+    "stream_offset_ledger": topic_sql.OFFSET_LEDGER_SQL,
     "stream_quarantine": topic_sql.TOPIC_QUARANTINE_SQL,
     "stream_drop_expired": topic_sql.FRESH_TOPIC_REQUESTS_SQL,
     "stream_throttle": stream_replay.STREAM_GRANTS_SQL,

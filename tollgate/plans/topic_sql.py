@@ -324,6 +324,32 @@ SELECT request_key, minute_ms, count(*) AS waiting, count(DISTINCT client_id) AS
 FROM w GROUP BY request_key, minute_ms
 """
 
+# Limiters at the end of each hour, and at each time when one more can become busy.
+LIMITER_STATE_SIZE_SQL = DECIDED_CTE + """,
+g AS (
+  SELECT request_key, client_id, burst, received_ms, granted_ms + period_ms AS busy_until,
+         (received_ms // 3600000 + 1) * 3600000 AS at_ms
+  FROM decided WHERE outcome = 'granted'
+),
+hours AS (SELECT DISTINCT request_key, at_ms FROM g),
+held AS (
+  SELECT h.request_key, h.at_ms, client_id, least(max(burst), count(*)) AS stored, max(busy_until) AS busy_until
+  FROM hours h JOIN g ON g.request_key = h.request_key AND g.received_ms < h.at_ms GROUP BY ALL
+),
+times AS (
+  SELECT request_key, at_ms, received_ms AS t FROM g
+  UNION SELECT request_key, at_ms, at_ms - 3600000 FROM hours
+),
+live AS (
+  SELECT times.request_key, times.at_ms, t, count(DISTINCT client_id) AS live
+  FROM times LEFT JOIN g ON g.request_key = times.request_key AND received_ms <= t AND busy_until >= t GROUP BY ALL
+),
+peaks AS (SELECT request_key, at_ms, max(live) AS peak_live FROM live GROUP BY ALL)
+SELECT request_key, at_ms, count(*) AS pairs, sum(stored)::BIGINT AS stored_grants,
+       count(*) FILTER (WHERE busy_until < at_ms) AS evictable, any_value(peak_live) AS peak_live
+FROM held JOIN peaks USING (request_key, at_ms) GROUP BY request_key, at_ms
+"""
+
 PARTITION_SUMMARY_SQL = """
 SELECT topic, "partition", count(*) AS stored_rows, count(DISTINCT "offset") AS records,
        count(*) - count(DISTINCT "offset") AS repeated_rows,
@@ -339,6 +365,14 @@ SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offs
 FROM p WHERE "offset" - prev > 1
 """
 
+OFFSET_LEDGER_SQL = """
+WITH o AS (SELECT topic, "partition", "offset", count(*) AS n FROM quota_messages GROUP BY ALL),
+r AS (SELECT *, "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS run FROM o)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records,
+       (sum(n) - count(*))::BIGINT AS repeats
+FROM r GROUP BY topic, "partition", run
+"""
+
 OUT_OF_ORDER_RECORDS_SQL = """
 WITH o AS (
   SELECT topic, "partition", "offset", min(epoch_us("timestamp")) AS us

@@ -2,8 +2,8 @@
 
 Three queries, chained through exactly-once file sinks:
 
-* **intake** reads topic records, drops repeated positions (the seen
-  positions live in the checkpointed state) and decodes each record; the
+* **intake** reads topic records, drops repeated positions (the ranges of
+  offsets read live in the checkpointed state) and decodes each record; the
   sink is partitioned by decode status, so undecodable records land in
   their own quarantine partitions beside the requests.
 * **fresh** drops requests that expired before receipt (the deadline is
@@ -33,6 +33,7 @@ from tollgate.operators.decide import EXPIRED, GRANTED, outcome_of
 from tollgate.operators.decode import with_decoded_fields
 from tollgate.operators.expiry import drop_expired
 from tollgate.operators.route import attach_policy
+from tollgate.streaming.ledger import first_arrivals
 from tollgate.streaming.limiter import EVENTS, STATE, limiter_function
 
 OK = "ok"
@@ -53,8 +54,7 @@ def start_intake(records: DataFrame, out_dir: str, checkpoint_dir: str,
     Each micro-batch writes a client's requests to one file.  So they stay together, and in
     order with those of other micro-batches, however few files the limiter reads at a time.
     """
-    deduped = records.dropDuplicates(schemas.RECORD_POSITION)
-    decoded = (with_decoded_fields(deduped)
+    decoded = (with_decoded_fields(first_arrivals(records))
                .withColumn("status", F.coalesce(F.col("reason"), F.lit(OK)))
                .select(*INTAKE_COLUMNS)
                .repartition(F.when(F.col("status") == OK, F.col("client_id")).otherwise(F.col("offset").cast("string"))))
