@@ -26,7 +26,9 @@ def test_odd_texts(spark, odd):
     found = li.identify_languages(made, model).collect()
     assert [r.lang_pred for r in found][:3] == ["und"] * 3 and all(r.rejected for r in found[:3])
     assert {r.lang_pred for r in found[3:]} <= set(model.samples)
-    assert li.keep_known_languages(docs).columns == docs.columns
+    clashing = docs.withColumns({"score": F.lit("own"), "Rejected": F.col("doc_id")})
+    kept = li.keep_known_languages(clashing)
+    assert kept.columns == clashing.columns and kept.where("score = 'own' and Rejected <=> doc_id").count() == kept.count() > 0
     nobody = li.learn_languages(docs.limit(0))
     assert {r.lang_pred for r in li.identify_languages(made, nobody).collect()} == {"und"}
     assert li.identify_languages(made.limit(0), model).count() == 0

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tollgate.llm import mixing
 
 
@@ -46,11 +48,12 @@ def test_targets_and_copies(spark):
 
 def test_mixed_rows_keep_columns(spark):
     rows = [(i, "one two three", s, i) for i, s in enumerate(["a"] * 30 + ["b"] * 3)] + [(None, "x", None, 0)] * 2
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, Size int").withColumn("target", F.lit("own"))
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns
+    assert set(map(tuple, mixed.collect())) <= set(map(tuple, docs.collect()))
     copies = Counter(r.doc_id for r in mixed.collect())
-    assert copies == {r.doc_id: r.n for r in mixing.plan_copies(docs).groupBy("doc_id").agg(
+    assert copies == {r.doc_id: r.n for r in mixing.plan_copies(docs.drop("Size")).groupBy("doc_id").agg(
         {"copies": "sum"}).toDF("doc_id", "n").collect() if r.n}
     empty = docs.limit(0)
     assert mixing.mix_documents(empty).count() == 0

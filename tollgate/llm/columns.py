@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -37,3 +37,9 @@ def map_column(start: Callable[[], Callable], returns: str) -> Callable[[str | C
         return lambda values: [*map(convert, values)]
 
     return map_slices(start_slices, returns)
+
+
+def set_aside(docs: DataFrame, names: Collection[str]) -> tuple[DataFrame, list[Column]]:
+    """Rename the columns that a step would replace; also give the columns that undo it."""
+    renamed = {c: f"_own_{c}" for c in docs.columns if c.lower() in names}
+    return docs.withColumnsRenamed(renamed), [F.col(renamed.get(c, c)).alias(c) for c in docs.columns]

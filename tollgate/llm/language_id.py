@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm.columns import map_column
+from tollgate.llm.columns import map_column, set_aside
 
 # Labelled documents sampled per language, and characters read of each, to make a dictionary.
 SAMPLE_DOCS = 500
@@ -24,6 +24,7 @@ LEAST_BYTES = 128
 # A prediction is rejected unless the best size is smaller than the second by this share.
 LEAST_MARGIN = 0.005
 UNKNOWN = "und"
+PREDICTION = ("lang_pred", "score", "rejected")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -114,10 +115,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     def start() -> Callable[[str | None], dict]:
         classify = classifier(shared.value)
-        return lambda value: dict(zip(("lang_pred", "score", "rejected"), classify(value)))
+        return lambda value: dict(zip(PREDICTION, classify(value)))
 
-    names = ("lang_pred", "score", "rejected")
-    kept = [c for c in docs.columns if c not in names]
+    kept = [c for c in docs.columns if c not in PREDICTION]
     predict = map_column(start, "struct<lang_pred: string, score: double, rejected: boolean>")
     return docs.select(*kept, predict(text).alias("found")).select(*kept, "found.*")
 
@@ -132,8 +132,9 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
 
     Learns from the documents that name their language; a missing language is filled in.
     """
-    found = identify_languages(docs, learn_languages(docs.where(~held_out())))
-    return found.where("not rejected").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    renamed, as_they_were = set_aside(docs, PREDICTION)
+    found = identify_languages(renamed, learn_languages(docs.where(~held_out())))
+    return found.where("not rejected").withColumn("lang", F.coalesce("lang", "lang_pred")).select(as_they_were)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tollgate.llm.columns import set_aside
 from tollgate.operators.route import join_small
 from tollgate.session import work_root
 
@@ -14,6 +15,7 @@ WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MOST_REPEATS = 2.0
 SEED = 20_240
+PLAN = ("size", "source_size", "target", "copies")
 BLANKS = " \t\n\x0b\f\r"
 
 
@@ -67,8 +69,7 @@ def plan_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     alike.  Null sources are one source; a source without words is not taken.
     """
     work_root(docs.sparkSession)
-    own = ("size", "source_size", "target", "copies")
-    kept = [c for c in docs.columns if c not in own]
+    kept = [c for c in docs.columns if c not in PLAN]
     sized = docs.select(*kept, word_count(text).alias("size"))
     targets = source_targets(sized.select(F.col(source).alias("source"), "size"), weights, share,
                              most).withColumnRenamed("source", "mixed_source").checkpoint()
@@ -81,10 +82,10 @@ def plan_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed documents: each row as often as the mix takes it, columns as they are."""
-    planned = plan_copies(docs, **options)
-    return (planned.where("copies > 0")
+    renamed, as_they_were = set_aside(docs, PLAN)
+    return (plan_copies(renamed, **options).where("copies > 0")
             .withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(docs.columns))
+            .select(as_they_were))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ SAMPLE_DOCS = 6_000
 FINDINGS_PER_DOC = 20
 SAMPLE_ROWS = 12_000
 # Made-up values per kind that show the network other alphabets and harmless look-alikes.
-MADE_UP = 1_200
+MADE_UP = 2_000
 REPLACEMENT = "[secret]"
 SPANS = "array<struct<kind: string, start: long, end: long, probability: double>>"
 
@@ -56,15 +56,28 @@ def other_candidates(text: str, known: list[tuple[str, int, int]]) -> list[tuple
     return found
 
 
+def identifier(rng: random.Random) -> str:
+    """A value that looks random but names a thing: a UUID, a hardware address or a time with a number."""
+    groups = rng.choice(((8, 4, 4, 4, 12), (8, 4, 4, 4, 12), (2,) * 6, (2,) * 8))
+    value = "-".join("".join(rng.choices(string.hexdigits[:16], k=k)) for k in groups)
+    if rng.random() < 0.2:
+        value = (f"20{rng.randrange(100):02}-{rng.randrange(1, 13):02}-{rng.randrange(1, 29):02}T{rng.randrange(24):02}"
+                 f"-{rng.randrange(60):02}-{rng.randrange(60):02}Z-{rng.randrange(10**6)}")
+    return value.upper() if rng.random() < 0.3 else value
+
+
 def made_up_findings(contexts: list[str], rng: random.Random) -> list[tuple[str, tuple[int, int], int]]:
-    """Labelled values put into harmless text: random strings, and words, paths, dates and numbers."""
+    """Labelled values put into harmless text: random strings, and words, paths, numbers and identifiers."""
     alphabets = (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/",
-                 string.ascii_uppercase + string.digits, string.hexdigits[:16], string.ascii_letters + string.digits + "_-")
+                 string.ascii_uppercase + string.digits, string.hexdigits[:16], string.hexdigits[:16].upper(),
+                 string.ascii_letters + string.digits + "_-", string.ascii_letters + string.digits + "_-")
     words = [w for c in contexts for w in re.findall("[A-Za-z]{3,}", c)] or ["word"]
     made = []
     for i in range(2 * MADE_UP):
         if secret := i % 2:
             value = "".join(rng.choices(rng.choice(alphabets), k=rng.randrange(20, 56)))
+        elif i % 8 == 0:
+            value = rng.choice(("", "", "id-", "urn/uuid/", rng.choice(words) + "_")) + identifier(rng)
         else:
             value = rng.choice(("-", "_", "/", "", "=")).join(
                 rng.choice((rng.choice(words), rng.choice(words), str(rng.randrange(10 ** rng.randrange(1, 9)))))
