@@ -7,6 +7,15 @@ from tollgate.sources import tables
 from tollgate.streaming import replay
 
 
+def test_copies_are_removed_in_as_many_tasks_as_records_need(spark, sf001, monkeypatch):
+    monkeypatch.setattr(tables, "RECORDS_PER_TASK", 50)
+    records = tables.read_records(spark, tables.table_path(sf001, "quota_messages"))
+    distinct = tables.distinct_records(records.unionByName(records))
+    per_task = distinct.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert per_task <= 100
+    assert distinct.count() == records.select("topic", "partition", "offset").distinct().count()
+
+
 def test_a_larger_topic_is_replayed_in_more_slices(spark, sf001, monkeypatch):
     monkeypatch.setattr(replay, "SLICE_RECORDS", 200)
     folder = new_run_dir(spark, "slices-test")
