@@ -1,11 +1,13 @@
 """The jobs' written tables, and runs that continue one another."""
 
+import datetime
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck, rows_of_spark
+from tollgate import schemas
 from tollgate.plans import replay, request_log, topic
 from tollgate.plans import topic_sql as sql
 from tollgate.session import new_run_dir
@@ -33,6 +35,20 @@ def test_resume_at_any_cut(spark, sf001, share):
     assert_same_rows(found, duck(sf001), sql.TOPIC_DECISIONS_SQL, f"cut at {share}")
 
 
+def test_resumed_runs_share_the_decoded_topic(spark):
+    """Three requests and a broken payload, all made up for the test."""
+    root, at = new_run_dir(spark, "resume-decoded"), datetime.datetime(2026, 3, 2, tzinfo=datetime.UTC)
+    records = [(b"identify", b"{x" if i == 3 else b'{"requestExpiresAt":null}', "t", 0, i, at + datetime.timedelta(seconds=i),
+                0, [("clientId", b"7")]) for i in range(4)]
+    spark.createDataFrame(records, schemas.RECORD).write.parquet(table_path(root, "quota_messages"))
+    spark.createDataFrame([("identify", 1, 5000)], "request_key string, burst int, period_ms long").write.parquet(
+        table_path(root, "quota_policies"))
+    found = replay.run_resume_replay(spark, root, f"{root}/out").orderBy("offset")
+    assert [r.wait_ms for r in found.collect()] == [0, 4000, 8000]
+    decoded = spark.read.parquet(f"{root}/out/requests")
+    assert sorted(decoded.collect()) == sorted(topic.topic_requests(spark, root).collect())
+
+
 def test_second_day_continues_the_first(spark, sf001):
     """The log cut in two days, each with its own tables folder, equals one run over both."""
     root = new_run_dir(spark, "two-days")

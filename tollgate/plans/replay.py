@@ -88,9 +88,12 @@ def run_resume_replay(spark: SparkSession, tables_dir: str, out_dir: str,
     Run 1 decides requests received before the cut and saves each limiter's
     last ``burst`` grants; run 2 starts from that saved state, decides the
     rest and appends its decisions.  The union equals a single run.  Without
-    ``cut_ms`` the cut is the middle of the requests' time range.
+    ``cut_ms`` the cut is the middle of the requests' time range.  The topic
+    is decoded once, into ``requests``, which both runs read.
     """
-    requests = decode_requests(read_records(spark, table_path(tables_dir, "quota_messages")))
+    (decode_requests(read_records(spark, table_path(tables_dir, "quota_messages")))
+     .write.mode("overwrite").parquet(f"{out_dir}/requests"))
+    requests = spark.read.parquet(f"{out_dir}/requests")
     policies = policies_of(spark, tables_dir)
     if cut_ms is None:
         low, high = requests.agg(F.min("received_ms"), F.max("received_ms")).first()
