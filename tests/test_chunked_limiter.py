@@ -112,3 +112,23 @@ def test_few_clients_run_again(spark):
     again = backfill.with_late_requests(saved, late, chunk_ms=10_000).collect()
     assert {r.client_id for r in again} == {"c1"}
     assert all(40_000 <= r.received_ms < 60_000 for r in again)
+
+
+def test_late_requests_are_read_once(spark):
+    """Half of the late requests delay saved ones; each is counted where it is read."""
+    policies = policy_table(spark, [("k", 1, 1000)])
+    columns = ("topic string, partition int, offset long, request_id long, request_key string, client_id string, "
+               "source_cluster string, received_ms long, expires_at_ms long")
+    saved = spark.createDataFrame([("t", 0, i, i, "k", f"c{i % 5}", None, i * 100, None) for i in range(100)], columns)
+    late = spark.createDataFrame([("t", 1, i, i, "k", f"c{i % 10}", None, i * 100, None) for i in range(50)], columns)
+    path, read = new_run_dir(spark, "read-once"), spark.sparkContext.accumulator(0)
+    backfill.save_decisions(decide(saved, policies, order=TOPIC_ORDER), f"{path}/decisions")
+
+    def counted(client):
+        read.add(1)
+        return client
+
+    late = late.withColumn("client_id", F.udf(counted, "string").asNondeterministic()("client_id"))
+    changes = backfill.add_late_requests(spark, late, policies, f"{path}/decisions", f"{path}/changes").collect()
+    assert sum(r.change == "new" for r in changes) == 50 < len(changes)
+    assert read.value == 50

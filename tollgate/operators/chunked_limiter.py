@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tollgate.functions.columns import floor_div
 from tollgate.operators.decide import LIMITER_KEY, TOPIC_ORDER
 from tollgate.schemas import DEFAULT_GRACE_MS
-from tollgate.session import new_run_dir, remove_run_dir, work_root
+from tollgate.session import new_run_dir, remove_run_dir, work_root, written
 
 HOUR_MS = 3_600_000
 CHUNK = [*LIMITER_KEY, "_chunk"]
@@ -195,13 +195,12 @@ def with_late_requests(saved: DataFrame, late: DataFrame, chunk_ms: int = HOUR_M
     Returns the requests of the chunks that were run, with ``granted_ms`` as saved (null for late
     ones) and ``_granted`` as it is now.  Clients without late requests are not run.
     """
-    work_root(saved.sparkSession)
     columns = ["topic", "partition", "offset", *LIMITER_KEY, "received_ms", "burst", "period_ms", "granted_ms"]
     clients = late.select(*LIMITER_KEY).distinct()
-    rows = (saved.join(clients, LIMITER_KEY, "left_semi").select(*columns)
-            .unionByName(late.withColumn("granted_ms", F.lit(None).cast("long")).select(*columns))
-            .withColumns({"_chunk": chunk_of(F.col("received_ms"), chunk_ms), "_latest_ms": F.lit(None).cast("long")})
-            .checkpoint())
+    rows = written(saved.join(clients, LIMITER_KEY, "left_semi").select(*columns)
+                   .unionByName(late.withColumn("granted_ms", F.lit(None).cast("long")).select(*columns))
+                   .withColumns({"_chunk": chunk_of(F.col("received_ms"), chunk_ms), "_latest_ms": F.lit(None).cast("long")}),
+                   new_run_dir(saved.sparkSession, "limiter-rows"))
     # Of a chunk's saved grants, only the last ones that reach past its end can delay later requests.
     reaches = F.col("granted_ms") + F.col("period_ms") > (F.col("_chunk") + 1) * chunk_ms
     newest = Window.partitionBy(*CHUNK).orderBy(F.desc("granted_ms"))

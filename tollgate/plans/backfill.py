@@ -17,7 +17,7 @@ from tollgate.operators.decode import decode_requests
 from tollgate.operators.reports import utc_day
 from tollgate.plans.topic import policies_of
 from tollgate.schemas import DEFAULT_GRACE_MS
-from tollgate.session import new_run_dir
+from tollgate.session import new_run_dir, remove_run_dir, written
 from tollgate.sources.tables import read_records, table_path
 
 POSITION = schemas.RECORD_POSITION
@@ -37,17 +37,19 @@ def add_late_requests(spark: SparkSession, requests: DataFrame, policies: DataFr
     Requests that are saved already are left out, so a second run changes nothing.  Returns the
     rows that are new or corrected, which are written to ``changes_path`` first.
     """
-    saved = spark.read.parquet(path)
-    late = request_outcomes(requests.join(saved.select(*POSITION), POSITION, "left_anti"), policies, grace_ms,
-                            dedupe_on=POSITION)
+    saved, work = spark.read.parquet(path), new_run_dir(spark, "late-requests")
+    # Several steps below read the late requests and the new times, so both are worked out once.
+    late = written(request_outcomes(requests.join(saved.select(*POSITION), POSITION, "left_anti"), policies, grace_ms,
+                                    dedupe_on=POSITION), f"{work}/late")
     again = with_late_requests(saved.where(F.col("outcome") == GRANTED), late.where(F.col("outcome") == GRANTED), chunk_ms)
-    times = again.where(~F.col("granted_ms").eqNullSafe(F.col("_granted"))).select(
-        *POSITION, F.col("granted_ms").alias("previous_granted_ms"), F.col("_granted").alias("granted_ms")).checkpoint()
+    times = written(again.where(~F.col("granted_ms").eqNullSafe(F.col("_granted"))).select(
+        *POSITION, F.col("granted_ms").alias("previous_granted_ms"), F.col("_granted").alias("granted_ms")), f"{work}/times")
     new = late.join(times, POSITION, "left").withColumn("change", F.lit("new"))
     corrected = saved.drop("day", "granted_ms", "wait_ms").join(
         times.where(F.col("previous_granted_ms").isNotNull()), POSITION).withColumn("change", F.lit("corrected"))
     (new.unionByName(corrected).withColumn("wait_ms", F.col("granted_ms") - F.col("received_ms"))
      .write.mode("overwrite").parquet(changes_path))
+    remove_run_dir(spark, work)
     changes = spark.read.parquet(changes_path)
     days = changes.select(utc_day(F.col("received_ms")).alias("day")).distinct()
     kept = saved.join(days, "day", "left_semi").join(changes.select(*POSITION), POSITION, "left_anti")
